@@ -49,6 +49,7 @@ SOURCE_FEED = 1
 WALK_SCHEMA = T.StructType(
     [
         T.StructField("row_type", T.StringType()),
+        T.StructField("hold", T.LongType()),
         T.StructField("id", T.LongType()),
         T.StructField("sec", T.LongType()),
         T.StructField("epoch", T.IntegerType()),
@@ -56,6 +57,7 @@ WALK_SCHEMA = T.StructType(
         T.StructField("release_sec", T.LongType()),
         T.StructField("moved", T.BooleanType()),
         T.StructField("cores", T.LongType()),
+        T.StructField("core_offset", T.LongType()),
         T.StructField("opener_a", T.LongType()),
         T.StructField("opener_seq", T.LongType()),
         T.StructField("best_payload", T.LongType()),
@@ -69,6 +71,7 @@ WALK_SCHEMA = T.StructType(
 _WALK_ARROW = pa.schema(
     [
         ("row_type", pa.string()),
+        ("hold", pa.int64()),
         ("id", pa.int64()),
         ("sec", pa.int64()),
         ("epoch", pa.int32()),
@@ -76,6 +79,7 @@ _WALK_ARROW = pa.schema(
         ("release_sec", pa.int64()),
         ("moved", pa.bool_()),
         ("cores", pa.int64()),
+        ("core_offset", pa.int64()),
         ("opener_a", pa.int64()),
         ("opener_seq", pa.int64()),
         ("best_payload", pa.int64()),
@@ -134,6 +138,7 @@ def slots(messages: DataFrame) -> DataFrame:
         F.min("a").alias("a_min"),
         F.max("a").alias("a_max"),
         F.count_if(core).alias("n_core"),
+        F.sum(F.when(core, F.col("a") - F.col("sec") * F.lit(_MICROS))).alias("core_offset"),
         F.min(F.when(core, pos)).alias("fc"),
         F.count_if(lookup).alias("n_lookup"),
         F.min(F.when(lookup, pos)).alias("fl"),
@@ -145,6 +150,7 @@ def slots(messages: DataFrame) -> DataFrame:
         "a_min",
         "a_max",
         "n_core",
+        "core_offset",
         F.col("fc.a").alias("fc_a"),
         F.col("fc.src").alias("fc_src"),
         F.col("fc.seq").alias("fc_seq"),
@@ -164,13 +170,15 @@ def _walk_partition(hold: int, ttl_us: int):
     """The per-key state machine over time-ordered slots of one partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nonlocal hold
         out = {f.name: [] for f in _WALK_ARROW}
         cur = None
         st = {}
 
         def emit(row_type, sec, **kw):
             out["row_type"].append(row_type)
-            out["id"].append(cur)
+            out["id"].append(cur if not isinstance(cur, tuple) else cur[1])
+            out["hold"].append(hold)
             out["sec"].append(sec)
             for name in (
                 "epoch",
@@ -178,6 +186,7 @@ def _walk_partition(hold: int, ttl_us: int):
                 "release_sec",
                 "moved",
                 "cores",
+                "core_offset",
                 "opener_a",
                 "opener_seq",
                 "best_payload",
@@ -214,15 +223,15 @@ def _walk_partition(hold: int, ttl_us: int):
                 **bf,
             )
             total = 0
-            for sec, n in st["buffer"]:
+            for sec, n, offset in st["buffer"]:
                 total += n
-                emit("slot", sec, cores=n, **common)
+                emit("slot", sec, cores=n, core_offset=offset, **common)
             emit("buffer", st["open_sec"], cores=total, **common)
             st["deadline"] = None
             st["buffer"] = []
 
         def finish():
-            pending = sum(n for _, n in st["buffer"])
+            pending = sum(n for _, n, _ in st["buffer"])
             emit(
                 "state",
                 None,
@@ -243,12 +252,15 @@ def _walk_partition(hold: int, ttl_us: int):
 
         for batch in batches:
             cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
+            holds = cols.get("hold")
             for i in range(batch.num_rows):
-                key = cols["id"][i]
+                key = cols["id"][i] if holds is None else (holds[i], cols["id"][i])
                 sec = cols["sec"][i]
                 if key != cur:
                     if cur is not None:
                         finish()
+                    if holds is not None:
+                        hold = holds[i]
                     cur = key
                     st = {
                         "epoch": 0,
@@ -276,7 +288,7 @@ def _walk_partition(hold: int, ttl_us: int):
                         st["open_sec"] = sec
                         st["opener"] = (cols["fc_a"][i], cols["fc_src"][i], cols["fc_seq"][i])
                         st["moved"] = False
-                    st["buffer"].append((sec, n_core))
+                    st["buffer"].append((sec, n_core, cols["core_offset"][i]))
                 if cols["n_lookup"][i]:
                     if not st["first_seen"]:
                         st["first_seen"] = True
@@ -313,11 +325,16 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
 
     Returns rows of three types: ``slot`` (a core slot with its buffer's
     outcome), ``buffer`` (one per buffer) and ``state`` (each key's state at
-    the end of its input, before the final release).
+    the end of its input, before the final release).  When ``slot_rows`` has
+    a ``hold`` column, each ``(hold, id)`` is walked separately with that hold
+    (in seconds), which runs several holds over one slot aggregation.
     """
     hold = int(settings.hold_seconds)
     ttl_us = int(settings.ttl_seconds) * _MICROS
-    ordered = slot_rows.repartition("id").sortWithinPartitions("id", "sec")
+    if "hold" in slot_rows.columns:
+        ordered = slot_rows.repartition("hold", "id").sortWithinPartitions("hold", "id", "sec")
+    else:
+        ordered = slot_rows.repartition("id").sortWithinPartitions("id", "sec")
     return ordered.mapInArrow(_walk_partition(hold, ttl_us), WALK_SCHEMA)
 
 
@@ -415,3 +432,33 @@ def key_state(keyed: DataFrame, settings: JoinSettings, cutoff) -> DataFrame:
         F.col("best_serial").alias("best_serial"),
         F.timestamp_micros(F.col("last_a") + F.lit(ttl_us)).alias("expires_at"),
     )
+
+
+def hold_sweep(keyed: DataFrame, holds: list[int], ttl_seconds: int) -> DataFrame:
+    """Run the buffered join at several holds over one slot aggregation.
+
+    One row per hold: ``hold_s, cores, matched, buffers, avg_delay`` (mean
+    seconds from core arrival to release).  Slots are copied once per hold
+    with a generator and each ``(hold, key)`` is walked on its own; delays are
+    summed per slot from exact integer offsets, so no core row is rejoined.
+    """
+    for h in holds:
+        JoinSettings(h, ttl_seconds)
+    base = slots(join_messages(keyed))
+    copies = base.withColumn("hold", F.explode(F.array(*[F.lit(int(h)).cast("bigint") for h in holds])))
+    walked = walk(copies, JoinSettings(int(min(holds)), ttl_seconds))
+    slot_rows = walked.where(F.col("row_type") == "slot")
+    delay_us = F.col("cores") * (F.col("release_sec") - F.col("sec")) * F.lit(_MICROS) - F.col("core_offset")
+    per_hold = slot_rows.groupBy("hold").agg(
+        F.sum("cores").alias("cores"),
+        F.sum(F.when(F.col("best_a").isNotNull(), F.col("cores")).otherwise(0)).alias("matched"),
+        F.sum(delay_us.cast("decimal(38,0)")).alias("delay_us"),
+    )
+    buffer_counts = walked.where(F.col("row_type") == "buffer").groupBy("hold").agg(F.count(F.lit(1)).alias("buffers"))
+    return per_hold.join(buffer_counts, "hold", "left").select(
+        F.col("hold").cast("int").alias("hold_s"),
+        F.col("cores").cast("bigint").alias("cores"),
+        F.col("matched").cast("bigint").alias("matched"),
+        F.coalesce("buffers", F.lit(0)).cast("bigint").alias("buffers"),
+        (F.col("delay_us").cast("double") / F.col("cores") / F.lit(1e6)).alias("avg_delay"),
+    )
