@@ -58,6 +58,9 @@ def heavy_keys(df: DataFrame, key: str = "id", share: float = 0.01, k: int = 200
     half the share plus the error bound), so every key with ``share`` N rows
     appears and no key with fewer than half of that does.
     """
+    from keystamp.session import ship_package
+
+    ship_package(df.sparkSession)
     schema = T.StructType(
         [T.StructField("is_total", T.BooleanType()), T.StructField("key", T.LongType()), T.StructField("n", T.LongType())]
     )

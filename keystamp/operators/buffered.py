@@ -329,6 +329,9 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
     a ``hold`` column, each ``(hold, id)`` is walked separately with that hold
     (in seconds), which runs several holds over one slot aggregation.
     """
+    from keystamp.session import ship_package
+
+    ship_package(slot_rows.sparkSession)
     hold = int(settings.hold_seconds)
     ttl_us = int(settings.ttl_seconds) * _MICROS
     if "hold" in slot_rows.columns:

@@ -50,9 +50,14 @@ def decode_topic(topic: DataFrame, name: str) -> DataFrame:
     ignored; on the lookup topic only the lookup checks apply and a ``color``
     key is ignored.  Bytes that are not UTF-8 get reason ``bad_utf8``.
     """
+    return decode_topic_batch(distinct_messages(topic), name)
+
+
+def decode_topic_batch(messages: DataFrame, name: str) -> DataFrame:
+    """Decode and validate already-distinct messages (``message_id,
+    publish_time, ordering_key, data``) of one topic; see :func:`decode_topic`."""
     accept = ACCEPT_CORE if name == TOPIC_CORE else ACCEPT_LOOKUP
-    text = decode_bytes(distinct_messages(topic))
-    decoded = decode_messages(text, "text", accept)
+    decoded = decode_messages(decode_bytes(messages), "text", accept)
     return decoded.withColumn(
         "reason", F.when(~F.col("utf8_ok"), F.lit("bad_utf8")).otherwise(F.col("reason"))
     ).withColumn("kind", F.when(~F.col("utf8_ok"), F.lit("invalid")).otherwise(F.col("kind")))

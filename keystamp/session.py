@@ -58,3 +58,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers run this package's code without installing it.
+
+    Functions that run library code inside Python workers (the per-key walk,
+    sketches, stateful processors) call this.  It registers the package with
+    cloudpickle to be pickled by value, so functions and classes travel with
+    the tasks, including to the streaming runner that Spark starts on the
+    driver.  Deployments that install the package on workers lose nothing.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    cloudpickle.register_pickle_by_value(package)

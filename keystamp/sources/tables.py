@@ -76,17 +76,29 @@ def read_history(spark: SparkSession, folder: str, name: str = LOOKUP_HISTORY) -
     return spread(spark.read.schema(HISTORY_SCHEMA).parquet(table_path(folder, name)))
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path that a file stream can watch: a folder as it is, and a table
+    stored as one file as a glob matching exactly that file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return f"{parent}/{{{name}}}"
+    return path
+
+
 def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The mixed feed read as a stream of parquet files under ``path``."""
+    """The mixed feed read as a stream of parquet files at ``path``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(spark, path))
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic of raw bytes read as a stream of parquet files under ``path``."""
+    """A topic of raw bytes read as a stream of parquet files at ``path``."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(spark, path))
