@@ -102,7 +102,7 @@ def latest_lookup_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_topics(spark: SparkSession, core_path: str, lookup_path: str, root: str, **kw) -> LiveJob:
     """Ingest and join everything available on both topics; no drain."""
-    job = LiveJob(spark, root, lateness_seconds=None, **kw)
+    job = LiveJob(spark, root, lateness_seconds=None, keyed_tables=("keyed_core", "keyed_lookup"), **kw)
     job.ingest_topics(stream_topic(spark, core_path), stream_topic(spark, lookup_path))
     job.join()
     return job

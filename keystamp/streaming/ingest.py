@@ -111,8 +111,9 @@ class FeedIngest:
 
 class TopicIngest:
     """``foreachBatch`` function for the two topics (already deduplicated by
-    message id upstream).  Writes ``quarantine`` and ``keyed`` per batch;
-    ``publish_time`` plays the arrival and ``message_id`` the sequence."""
+    message id upstream).  Writes ``quarantine``, ``keyed_core`` and
+    ``keyed_lookup`` per batch; ``publish_time`` plays the arrival and
+    ``message_id`` the sequence."""
 
     def __init__(self, root: str):
         self.root = root
@@ -132,7 +133,11 @@ class TopicIngest:
                 topics.topic_quarantine(lookup, topics.TOPIC_LOOKUP)
             )
             commits.write(batch_id, "quarantine", quarantine)
-            commits.write(batch_id, "keyed", join_input(topics.topic_keyed(core, lookup)))
+            # One table per topic, so the join stage can track event time per
+            # topic and wait for the slower one.
+            keyed = join_input(topics.topic_keyed(core, lookup))
+            commits.write(batch_id, "keyed_core", keyed.where(F.col("kind") == "core"))
+            commits.write(batch_id, "keyed_lookup", keyed.where(F.col("kind") == "lookup"))
             commits.commit(batch_id, {})
         finally:
             batch.unpersist()

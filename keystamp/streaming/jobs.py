@@ -61,6 +61,9 @@ class LiveJob:
     # Watermark delay of the join stage; must cover the lateness let through.
     watermark_seconds: int | None = None
     clock: str = "event"
+    # Committed tables of keyed records that the join stage reads; each gets
+    # its own watermark and the join follows the slowest.
+    keyed_tables: tuple = ("keyed",)
 
     def __post_init__(self):
         from keystamp.session import ship_package
@@ -88,7 +91,9 @@ class LiveJob:
 
     def ingest_topics(self, core_stream: DataFrame, lookup_stream: DataFrame, wait: bool = True):
         """Run the ingest stage over two topic streams, counting each
-        ``(topic, message_id)`` once (streaming deduplication state)."""
+        ``(topic, message_id)`` once (streaming deduplication state).  The
+        join stage then reads one table per topic."""
+        self.keyed_tables = ("keyed_core", "keyed_lookup")
         both = core_stream.withColumn("topic", F.lit("core")).unionByName(
             lookup_stream.withColumn("topic", F.lit("lookup"))
         )
@@ -99,12 +104,25 @@ class LiveJob:
         return q
 
     def _keyed_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(KEYED_SCHEMA).parquet(BatchCommits(self.spark, self.root).glob("keyed"))
+        commits = BatchCommits(self.spark, self.root)
+        streams = [
+            self.spark.readStream.schema(KEYED_SCHEMA)
+            .parquet(commits.glob(table))
+            .withWatermark("arrival_ts", f"{self.watermark_seconds} seconds")
+            for table in self.keyed_tables
+        ]
+        keyed = streams[0]
+        for other in streams[1:]:
+            keyed = keyed.unionByName(other)
+        return keyed
 
     def join(self, initial_state: DataFrame | None = None, wait: bool = True, continuous: bool = False):
         """Run the join stage over everything the ingest stage has committed."""
-        keyed = self._keyed_stream().withWatermark("arrival_ts", f"{self.watermark_seconds} seconds")
-        grouped = keyed.groupBy("id")
+        if len(self.keyed_tables) > 1:
+            policy = self.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy", "min")
+            if policy.lower() != "min":
+                raise ValueError("the join stage needs spark.sql.streaming.multipleWatermarkPolicy=min")
+        grouped = self._keyed_stream().groupBy("id")
         if self.clock == "event":
             processor, mode = EventTimeJoin(self.hold_seconds, self.ttl_seconds), "EventTime"
         else:
@@ -125,7 +143,8 @@ class LiveJob:
             [(None, CONTROL_DRAIN, 0, 1, None, None, None, None, None, None, None)], KEYED_SCHEMA
         ).withColumn("arrival_ts", F.to_timestamp(F.lit(_DRAIN_TS)))
         marker = marker.withColumn("a_us", F.unix_micros("arrival_ts"))
-        commits.write(_DRAIN_BATCH, "keyed", marker)
+        for table in self.keyed_tables:
+            commits.write(_DRAIN_BATCH, table, marker)
         commits.commit(_DRAIN_BATCH, {})
         # One run reads the marker and moves the watermark; timers fire in the
         # run's following no-data batch.
