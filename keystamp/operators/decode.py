@@ -101,8 +101,6 @@ def decode_messages(df: DataFrame, text_col: str = "value", accept: str = ACCEPT
     is_core = valid & hc
     is_lookup = valid & hs
     out = [
-        *[F.col(c) for c in base],
-        F.col("obj"),
         F.col("id"),
         F.col("reason"),
         kind.alias("kind"),
@@ -117,6 +115,8 @@ def decode_messages(df: DataFrame, text_col: str = "value", accept: str = ACCEPT
     ]
     # Filters that callers put on the result (kind, is_core, ...) would
     # otherwise be pushed below these projections with every alias inlined,
-    # re-parsing the JSON once per reference.  Rows leave through a
-    # one-element generator, which such filters cannot cross.
-    return checked.select(F.inline(F.array(F.struct(*out))))
+    # re-parsing the JSON once per reference.  The decoded columns leave
+    # through a one-element generator, which such filters cannot cross; the
+    # envelope columns and the parsed object pass beside it, so column pruning
+    # still drops them when a caller does not need them.
+    return checked.select(*base, "obj", F.inline(F.array(F.struct(*out))))

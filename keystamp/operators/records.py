@@ -66,11 +66,9 @@ def keyed_messages(decoded: DataFrame) -> DataFrame:
     Built with a generator over the single parsed row instead of a union of two
     branches, so the source is scanned and parsed once.  Duplicates are kept.
     """
-    kinds = F.array_compact(
-        F.array(
-            F.when(F.col("is_core"), F.lit(KIND_CORE)),
-            F.when(F.col("is_lookup"), F.lit(KIND_LOOKUP)),
-        )
+    kinds = F.array(
+        F.when(F.col("is_core"), F.lit(KIND_CORE)),
+        F.when(F.col("is_lookup"), F.lit(KIND_LOOKUP)),
     )
     exploded = decoded.where("is_core OR is_lookup").select(
         "seq",
@@ -83,7 +81,7 @@ def keyed_messages(decoded: DataFrame) -> DataFrame:
         "lookup_timestamp",
         "payload_ts",
         F.explode(kinds).alias("kind"),
-    )
+    ).where(F.col("kind").isNotNull())
     core = F.col("kind") == KIND_CORE
     return exploded.select(
         "seq",

@@ -139,8 +139,15 @@ def _lags(spark, folder) -> DataFrame:
 
 def payload_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far payload timestamps trail arrival, per record kind, with the
-    exact lower median."""
-    lags = _lags(spark, folder)
+    exact lower median.
+
+    The lags are written once to the session's checkpoint folder: the exact
+    median takes a few passes over them, and none of the passes re-reads or
+    re-parses the feed."""
+    from keystamp.session import checkpoint_root
+
+    checkpoint_root(spark)
+    lags = _lags(spark, folder).checkpoint(eager=True)
     stats = lags.groupBy("kind").agg(
         F.count(F.lit(1)).alias("records"),
         (F.min("lag_us") / F.lit(1e6)).alias("min_lag"),
