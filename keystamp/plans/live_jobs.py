@@ -118,24 +118,37 @@ def two_topics_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wall_clock_stream(
-    spark: SparkSession, folder: str, hold_seconds: int = DEFAULT_HOLD_SECONDS, settle_seconds: int = 5
+    spark: SparkSession,
+    folder: str,
+    hold_seconds: int = DEFAULT_HOLD_SECONDS,
+    settle_seconds: int = 5,
+    max_wait_seconds: int = 600,
 ) -> DataFrame:
     """The live job with the original clocks: buffers are held for ``hold``
     seconds of wall clock and released by processing-time timers; late
-    messages are handled like any other.  Runs until every buffer opened by
-    the input has been released."""
+    messages are handled like any other.  Runs until one hold (plus a margin)
+    has passed after the input was processed, so every buffer it opened has
+    been released, then stops the query."""
     root = new_work_dir(spark, "live-wallclock")
     job = LiveJob(spark, root, hold_seconds=hold_seconds, ttl_seconds=DEFAULT_TTL_SECONDS,
                   lateness_seconds=None, clock="processing")
     job.ingest_feed(stream_feed(spark, table_path(folder, MIXED_FEED)))
     q = job.join(continuous=True)
+    started = time.time()
     try:
-        deadline = time.time() + hold_seconds + settle_seconds
-        q.processAllAvailable()
-        deadline = max(deadline, time.time() + hold_seconds + settle_seconds)
-        while time.time() < deadline and q.isActive:
-            time.sleep(1)
-        q.processAllAvailable()
+        input_done = None
+        while q.isActive and time.time() - started < max_wait_seconds:
+            if input_done is None and any(p.get("numInputRows", 0) > 0 for p in q.recentProgress):
+                input_done = time.time()
+            if input_done is not None and time.time() - input_done > hold_seconds + settle_seconds:
+                break
+            time.sleep(0.5)
+        if q.exception() is not None:
+            raise q.exception()
     finally:
+        # Stop between triggers, so no batch is cut off mid-commit.
+        quiet_until = time.time() + 30
+        while q.isActive and q.status.get("isTriggerActive") and time.time() < quiet_until:
+            time.sleep(0.05)
         q.stop()
     return job.enriched().select(*ENRICHED_COLUMNS)

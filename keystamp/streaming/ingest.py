@@ -83,9 +83,7 @@ class FeedIngest:
             if self.lateness_us is None:
                 kept = decoded
             else:
-                marked = scan.global_prior_max(
-                    decoded.select("seq", "arrival_ts"), "seq", "arrival_ts", "prior", self.block_rows
-                )
+                marked = scan.global_prior_max(decoded, "seq", "arrival_ts", "prior", self.block_rows)
                 prior_us = F.unix_micros("prior")
                 if previous is not None:
                     prior_us = F.greatest(prior_us, F.lit(previous))
@@ -102,7 +100,7 @@ class FeedIngest:
                         ((F.col("progress_us") - F.unix_micros("arrival_ts")) / F.lit(1e6)).alias("lateness_s"),
                     ),
                 )
-                kept = decoded.join(marked.where(~F.col("late")).select("seq"), "seq", "left_semi")
+                kept = marked.where(~F.col("late"))
             commits.write(batch_id, "keyed", join_input(records.keyed_messages(kept)))
             commits.commit(batch_id, {"progress_us": progress_us})
         finally:

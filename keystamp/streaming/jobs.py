@@ -79,7 +79,7 @@ class LiveJob:
     # -- stages ---------------------------------------------------------------
     def _run(self, df_writer, name: str, trigger_once: bool = True):
         writer = df_writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
-        writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 second")
+        writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="2 seconds")
         return writer.start()
 
     def ingest_feed(self, feed_stream: DataFrame, wait: bool = True):
