@@ -348,3 +348,8 @@ HOLD_SENSITIVITY_SWEEP = (
         for h in _SWEEP
     )
 )
+KEY_SLOT_PROFILE = FEED + """
+SELECT id, sum(n) AS records, count(*) AS active_seconds, max(n) AS busiest_second,
+       sum(n) / sum(sum(n)) OVER () AS share
+FROM (SELECT id, epoch_us(arrival_ts) // 1000000 AS sec, count(*) AS n FROM keyed GROUP BY id, sec)
+GROUP BY id"""

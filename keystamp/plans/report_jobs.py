@@ -237,3 +237,21 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys carrying at least one percent of records, from a mergeable one-pass summary."""
     return approx.heavy_keys(keyed(spark, folder), "id", 0.01)
+
+
+def key_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: records, active seconds (the slots the buffered join walks),
+    the busiest second's record count and the share of all records.  Sizes the
+    per-key step of the buffered join, whose cost grows with a key's active
+    seconds rather than with its records."""
+    km = keyed(spark, folder).select("id", F.floor(F.unix_micros("arrival_ts") / F.lit(1_000_000)).alias("sec"))
+    per_second = km.groupBy("id", "sec").agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_second.groupBy("id").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("active_seconds"),
+        F.max("n").alias("busiest_second"),
+    )
+    total = per_key.agg(F.sum("records").alias("total"))
+    return with_scalars(per_key, total).select(
+        "id", "records", "active_seconds", "busiest_second", (F.col("records") / F.col("total")).alias("share")
+    )

@@ -58,6 +58,7 @@ JOBS = {
     "live_keys": (report_jobs.live_keys, ref.LIVE_KEYS_BY_DAY),
     "sweep": (report_jobs.hold_sweep, ref.HOLD_SENSITIVITY_SWEEP),
     "stream_feed": (live_jobs.enrich_feed_stream, ref.STREAM_ENRICH_FEED),
+    "slot_profile": (report_jobs.key_slot_profile, ref.KEY_SLOT_PROFILE),
 }
 
 TABLES = ("mixed_feed", "core_topic", "lookup_topic", "lookup_history")
