@@ -85,13 +85,24 @@ def keyed_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     )
 
 
-def global_prior_max(df: DataFrame, order: str, value: str, name: str, block_rows: int = 1 << 20) -> DataFrame:
+def block_size(df: DataFrame, order: str, blocks_per_slot: int = 4, largest: int = 1 << 20) -> int:
+    """A block width over integer column ``order`` that gives each task slot a
+    few blocks, capped at ``largest`` order values per block."""
+    span = df.agg((F.max(order) - F.min(order) + 1).alias("span")).first()["span"] or 1
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return int(max(1, min(largest, -(-span // (slots * blocks_per_slot)))))
+
+
+def global_prior_max(df: DataFrame, order: str, value: str, name: str, block_rows: int | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows with a smaller ``order``.
 
     ``order`` is a unique integer column.  Rows are cut into blocks of
-    ``block_rows`` consecutive order values; each block is scanned by its own
-    window and the prefix over earlier blocks comes from one row per block.
+    ``block_rows`` consecutive order values (by default sized from the data
+    with :func:`block_size`); each block is scanned by its own window and the
+    prefix over earlier blocks comes from one row per block.
     """
+    if block_rows is None:
+        block_rows = block_size(df, order)
     return keyed_prior_max(
         df.withColumn("_all", F.lit(0)),
         ["_all"],

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keystamp.operators import records, scan, topics
+from keystamp.sources.tables import spread
 from keystamp.streaming.commits import BatchCommits
 
 # Columns that the join stage reads.
@@ -63,7 +64,7 @@ class FeedIngest:
     disables the lateness cut.
     """
 
-    def __init__(self, root: str, lateness_seconds: int | None, block_rows: int = 1 << 20):
+    def __init__(self, root: str, lateness_seconds: int | None, block_rows: int | None = None):
         self.root = root
         self.lateness_us = None if lateness_seconds is None else int(lateness_seconds) * 1_000_000
         self.block_rows = block_rows
@@ -74,7 +75,7 @@ class FeedIngest:
             return
         previous = (commits.last_state(batch_id) or {}).get("progress_us")
         # Parse once per batch: the decoded rows feed three outputs.
-        decoded = records.decoded_feed(batch).drop("obj").persist()
+        decoded = records.decoded_feed(spread(batch)).drop("obj").persist()
         try:
             top = decoded.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
             known = [x for x in (previous, top) if x is not None]
@@ -120,7 +121,7 @@ class TopicIngest:
         commits = BatchCommits(batch.sparkSession, self.root)
         if commits.is_committed(batch_id):
             return
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             parts = []
             for name in (topics.TOPIC_CORE, topics.TOPIC_LOOKUP):

@@ -44,6 +44,13 @@ META_DDL = (
     "started BOOLEAN, first_seen BOOLEAN, deadline BIGINT, moved BOOLEAN, last_a BIGINT, "
     "best_p BIGINT, best_a BIGINT, best_src INT, best_seq BIGINT, best_serial BIGINT"
 )
+# A key's whole state in one value: the flags above, the registered timer,
+# the held cores and the messages not yet applied.
+_MESSAGE_STRUCT = (
+    "STRUCT<a: BIGINT, src: INT, seq: BIGINT, kind: INT, payload: BIGINT, serial: BIGINT, "
+    "color: STRING, can_dance: BOOLEAN, ts: STRING>"
+)
+STATE_DDL = f"{META_DDL}, timer BIGINT, buffer ARRAY<{_MESSAGE_STRUCT}>, pending ARRAY<{_MESSAGE_STRUCT}>"
 
 
 @dataclass

@@ -1,11 +1,11 @@
 """Stateful processors for ``transformWithStateInPandas``.
 
 :class:`EventTimeJoin` holds, enriches and expires per key in event time.
-Each key's state is a :class:`~keystamp.streaming.machine.KeyMachine`:
-``meta`` (flags, deadline, last arrival, best lookup), ``buffer`` (held cores)
-and ``pending`` (messages that event time has not yet passed).  One event-time
-timer per key wakes it when the watermark passes its next pending message,
-its buffer's deadline or its expiry.
+Each key's state is a :class:`~keystamp.streaming.machine.KeyMachine` kept as
+one value: flags, deadline, last arrival and best lookup, the held cores and
+the messages that event time has not yet passed.  One event-time timer per key
+wakes it when the watermark passes its next pending message, its buffer's
+deadline or its expiry.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from keystamp.streaming.machine import CORE, LOOKUP, MESSAGE_DDL, META_DDL, KeyMachine, Message
+from keystamp.streaming.machine import CORE, LOOKUP, MESSAGE_DDL, META_DDL, STATE_DDL, KeyMachine, Message
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -81,7 +81,9 @@ class EventTimeJoin(StatefulProcessor):
 
     Messages apply only once the watermark has passed them, so late rows that
     are still inside the watermark delay are placed in order; the watermark
-    delay must cover the lateness the upstream stage lets through.
+    delay must cover the lateness the upstream stage lets through.  A key's
+    whole state is one value (flags, best lookup, registered timer, held
+    cores, pending messages), read and written once per key and batch.
     """
 
     def __init__(self, hold_seconds: int, ttl_seconds: int):
@@ -90,43 +92,35 @@ class EventTimeJoin(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.meta = handle.getValueState("meta", META_DDL)
-        self.buffer = handle.getListState("buffer", MESSAGE_DDL)
-        self.pending = handle.getListState("pending", MESSAGE_DDL)
+        self.state = handle.getValueState("state", STATE_DDL)
 
-    def _load(self) -> KeyMachine:
-        meta = self.meta.get() if self.meta.exists() else None
-        buffer = list(self.buffer.get()) if self.buffer.exists() else []
-        pending = list(self.pending.get()) if self.pending.exists() else []
-        return KeyMachine.restore(self.hold, self.ttl_us, meta, buffer, pending)
+    def _load(self):
+        if not self.state.exists():
+            return KeyMachine(self.hold, self.ttl_us), None
+        v = self.state.get()
+        buffer = [tuple(m) for m in (v[11] or [])]
+        pending = [tuple(m) for m in (v[12] or [])]
+        return KeyMachine.restore(self.hold, self.ttl_us, v[:10], buffer, pending), v[10]
 
-    def _save(self, m: KeyMachine) -> None:
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
+    def _save(self, m: KeyMachine, timer) -> None:
+        wake = m.next_wakeup_ms()
+        if timer is not None and timer != wake:
+            self.handle.deleteTimer(timer)
         if m.is_empty():
-            self.meta.clear()
-            self.buffer.clear()
-            self.pending.clear()
+            self.state.clear()
             return
-        self.meta.update(m.meta())
-        if m.buffer:
-            self.buffer.put([b.as_tuple() for b in m.buffer])
-        else:
-            self.buffer.clear()
-        if m.pending:
-            self.pending.put([p.as_tuple() for p in m.pending])
-        else:
-            self.pending.clear()
-        wake = m.next_wakeup_ms()
-        if wake is not None:
+        if wake is not None and wake != timer:
             self.handle.registerTimer(wake)
+        self.state.update(
+            (*m.meta(), wake, [b.as_tuple() for b in m.buffer], [p.as_tuple() for p in m.pending])
+        )
 
     def _step(self, key, new_messages, timer_values) -> Iterator[pd.DataFrame]:
-        m = self._load()
+        m, timer = self._load()
         m.pending.extend(new_messages)
         watermark_ms = timer_values.getCurrentWatermarkInMs()
         released = m.advance(watermark_ms * 1000) if watermark_ms >= 0 else []
-        self._save(m)
+        self._save(m, timer)
         if released:
             yield released_frame(key[0], released)
 
@@ -139,12 +133,20 @@ class EventTimeJoin(StatefulProcessor):
         return self._step(key, msgs, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        return self._step(key, [], timerValues)
+        # The fired timer is gone; forget it so it is not deleted again.
+        m, timer = self._load()
+        if timer == expiredTimerInfo.getExpiryTimeInMs():
+            timer = None
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        released = m.advance(watermark_ms * 1000) if watermark_ms >= 0 else []
+        self._save(m, timer)
+        if released:
+            yield released_frame(key[0], released)
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        m = self._load()
+        m, timer = self._load()
         m.pending.extend(messages_from_frame(initialState))
-        self._save(m)
+        self._save(m, timer)
 
     def close(self) -> None:
         pass

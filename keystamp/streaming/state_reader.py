@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keystamp.streaming.machine import MESSAGE_DDL, META_DDL, KeyMachine
+from keystamp.streaming.machine import META_DDL, KeyMachine
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -33,67 +33,43 @@ _ARROW = pa.schema(
 
 def _snapshot_partition(hold: int, ttl_us: int, cutoff_us: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = {f.name: [] for f in _ARROW}
-        cur, meta, buffer, pending = None, None, [], []
-
-        def finish():
-            m = KeyMachine.restore(hold, ttl_us, meta, buffer, pending)
-            snap = m.snapshot(cutoff_us)
-            if snap is not None:
-                out["id"].append(cur)
-                for name, v in zip(("pending_cores", "has_lookup", "best_serial", "expires_us"), snap):
-                    out[name].append(v)
-
         for batch in batches:
+            out = {f.name: [] for f in _ARROW}
             for r in batch.to_pylist():
-                if r["id"] != cur:
-                    if cur is not None:
-                        finish()
-                    cur, meta, buffer, pending = r["id"], None, [], []
-                if r["var"] == "meta":
-                    meta = tuple(r["meta"].values())
-                elif r["var"] == "buffer":
-                    buffer.append(tuple(r["msg"].values()))
-                else:
-                    pending.append(tuple(r["msg"].values()))
-        if cur is not None:
-            finish()
-        if out["id"]:
-            yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+                v = r["state"]
+                meta = tuple(v[f] for f in _META_FIELDS)
+                buffer = [tuple(m.values()) for m in (v["buffer"] or [])]
+                pending = [tuple(m.values()) for m in (v["pending"] or [])]
+                snap = KeyMachine.restore(hold, ttl_us, meta, buffer, pending).snapshot(cutoff_us)
+                if snap is not None:
+                    out["id"].append(r["id"])
+                    for name, value in zip(("pending_cores", "has_lookup", "best_serial", "expires_us"), snap):
+                        out[name].append(value)
+            if out["id"]:
+                yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
 
     return run
 
 
+_META_FIELDS = [part.split()[0] for part in META_DDL.split(", ")]
+
+
 def key_state_snapshot(
     spark: SparkSession, checkpoint: str, hold_seconds: int, ttl_seconds: int, cutoff_us: int
 ) -> DataFrame:
     """Each live key's join state at ``cutoff_us``, read from the join stage's
-    checkpoint (its latest committed batch).  Messages that the state holds
-    but event time has not yet passed are applied up to the cut-off first.
-    Columns: ``id, pending_cores, has_lookup, best_serial, expires_us``."""
+    checkpoint (its latest committed batch) with the state data source.
+    Messages that the state holds but event time has not yet passed are
+    applied up to the cut-off first.  Columns: ``id, pending_cores,
+    has_lookup, best_serial, expires_us``."""
     from keystamp.session import ship_package
 
     ship_package(spark)
-    reader = spark.read.format("statestore")
-    meta_t = T.DataType.fromDDL(META_DDL).simpleString()
-    msg_t = T.DataType.fromDDL(MESSAGE_DDL).simpleString()
-    meta = reader.option("stateVarName", "meta").load(checkpoint).select(
-        F.col("key.id").alias("id"),
-        F.lit("meta").alias("var"),
-        F.col("value").cast(meta_t).alias("meta"),
-        F.lit(None).cast(msg_t).alias("msg"),
+    state = (
+        spark.read.format("statestore")
+        .option("stateVarName", "state")
+        .load(checkpoint)
+        .select(F.col("key.id").alias("id"), F.col("value").alias("state"))
     )
-    parts = [meta]
-    for var in ("buffer", "pending"):
-        parts.append(
-            reader.option("stateVarName", var).load(checkpoint).select(
-                F.col("key.id").alias("id"),
-                F.lit(var).alias("var"),
-                F.lit(None).cast(meta_t).alias("meta"),
-                F.col("list_element").cast(msg_t).alias("msg"),
-            )
-        )
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    ordered = rows.repartition("id").sortWithinPartitions("id", "var")
     run = _snapshot_partition(int(hold_seconds), int(ttl_seconds) * 1_000_000, int(cutoff_us))
-    return ordered.mapInArrow(run, SNAPSHOT_SCHEMA)
+    return state.mapInArrow(run, SNAPSHOT_SCHEMA)
