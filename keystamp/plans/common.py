@@ -24,3 +24,16 @@ def lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def cores(spark: SparkSession, folder: str) -> DataFrame:
     return records.project_cores(decoded(spark, folder))
+
+
+def keyed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed records written once to the session's checkpoint folder.
+
+    For jobs that use the keyed records in several branches: each branch then
+    reads this compact table instead of re-reading and re-parsing the feed,
+    and a lost executor recomputes from the table rather than from the JSON.
+    """
+    from keystamp.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return keyed(spark, folder).checkpoint(eager=True)

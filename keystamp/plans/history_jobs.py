@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keystamp.config import JoinSettings
 from keystamp.operators import buffered
 from keystamp.operators import history as hist
-from keystamp.plans.common import keyed, lookups
+from keystamp.plans.common import keyed, keyed_once, lookups
 from keystamp.plans.replay_jobs import ENRICHED_COLUMNS
 from keystamp.session import new_work_dir
 from keystamp.sources import read_history
@@ -19,9 +19,9 @@ def seed(spark: SparkSession, folder: str) -> DataFrame:
     return hist.warm_start_seed(read_history(spark, folder))
 
 
-def _warm(spark, folder, settings=JoinSettings(), how="inner"):
+def _warm(spark, folder, settings=JoinSettings(), how="inner", km=None):
     seeds = hist.seeds_as_lookups(seed(spark, folder))
-    return buffered.enrich_buffered(keyed(spark, folder), settings, how, seeds=seeds)
+    return buffered.enrich_buffered(km if km is not None else keyed(spark, folder), settings, how, seeds=seeds)
 
 
 def warm_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +31,9 @@ def warm_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def rescued_cores(spark: SparkSession, folder: str) -> DataFrame:
     """Cores that the warm start turns from unmatched into matched."""
-    warm = _warm(spark, folder)
-    cold = buffered.enrich_buffered(keyed(spark, folder), JoinSettings(), "inner").select("seq")
+    km = keyed_once(spark, folder)
+    warm = _warm(spark, folder, km=km)
+    cold = buffered.enrich_buffered(km, JoinSettings(), "inner").select("seq")
     return warm.join(cold, "seq", "left_anti").select("seq", "id", "current_serial", "from_history")
 
 

@@ -11,7 +11,7 @@ from keystamp.functions.instants import parse_iso_instant
 from keystamp.operators import approx, buffered, epochs, scan
 from keystamp.operators.lookups import latest_lookup
 from keystamp.operators.scalars import with_scalars
-from keystamp.plans.common import decoded, keyed
+from keystamp.plans.common import decoded, keyed, keyed_once
 from keystamp.sources import read_feed
 
 _QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -35,7 +35,7 @@ def live_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched cores whose key got its first lookup later in the same epoch."""
-    km = keyed(spark, folder)
+    km = keyed_once(spark, folder)
     settings = JoinSettings()
     missed = buffered.enrich_buffered(km, settings, "left").where(~F.col("matched"))
     probes = missed.select(
@@ -88,7 +88,7 @@ def state_at_cutoff(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> D
 
 def stale_enrichments(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched cores whose serial differs from their key's final newest serial."""
-    km = keyed(spark, folder)
+    km = keyed_once(spark, folder)
     enriched = buffered.enrich_buffered(km, JoinSettings(), "inner")
     latest = latest_lookup(km.where(F.col("kind") == "lookup")).select(
         "id", F.col("serial_number").alias("latest_serial")
