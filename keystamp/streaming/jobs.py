@@ -30,6 +30,9 @@ ALERT_COLUMNS = ["seq", "id", "arrival_ts", "release_ts"]
 # expiry, and inside the range of nanosecond timestamps.
 _DRAIN_TS = "2200-01-01 00:00:00"
 _DRAIN_BATCH = 10**11
+# transformWithState keeps several state variables per operator, which only
+# the RocksDB state store supports.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class JoinOutput:
@@ -64,11 +67,17 @@ class LiveJob:
     # Committed tables of keyed records that the join stage reads; each gets
     # its own watermark and the join follows the slowest.
     keyed_tables: tuple = ("keyed",)
+    # Shuffle and state-store partitions of the job's queries; fixed in the
+    # checkpoint by the first run.  Defaults to the cluster's task slots.
+    partitions: int | None = None
 
     def __post_init__(self):
         from keystamp.session import ship_package
 
         ship_package(self.spark)
+        key = "spark.sql.streaming.stateStore.providerClass"
+        if self.spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+            self.spark.conf.set(key, ROCKSDB_PROVIDER)
         self.root = self.root.rstrip("/")
         if self.watermark_seconds is None:
             base = self.lateness_seconds if self.lateness_seconds is not None else 3 * 86400
@@ -80,7 +89,15 @@ class LiveJob:
     def _run(self, df_writer, name: str, trigger_once: bool = True):
         writer = df_writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
         writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="2 seconds")
-        return writer.start()
+        # A streaming query copies the session's settings when it starts, so
+        # the job's partition count applies to it alone.
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.partitions or self.spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, previous)
 
     def ingest_feed(self, feed_stream: DataFrame, wait: bool = True):
         """Run the ingest stage over a stream of ``seq, arrival_ts, value``."""
