@@ -53,13 +53,13 @@ def upsert_snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Create the current-lookup table at ``table`` from history, then merge
     the feed's lookups into it by key.
 
-    Versions are written side by side (``v0`` from history, ``v1`` after the
-    merge) so the merge never overwrites the table it reads.  Merging the same
-    lookups into ``v1`` again gives the same rows.
+    The table written from history is one version and the merged table the
+    next, so the merge never overwrites what it reads; merging the same
+    lookups again gives the same rows.
     """
-    base = write_table(hist.snapshot_from_history(seed(spark, folder)), f"{table}/v0")
+    base = write_table(hist.snapshot_from_history(seed(spark, folder)), table)
     merged = hist.merge_latest(base, hist.snapshot_updates(lookups(spark, folder)))
-    return write_table(merged, f"{table}/v1").select(
+    return write_table(merged, table).select(
         "id", "serial_number", "timestamp", "payload_ts", "arrival_ts", "source"
     )
 

@@ -46,8 +46,8 @@ def backfill(spark: SparkSession, folder: str, out: str, settings: JoinSettings
     to ``quarantine``, materialises the valid keyed records once
     (``keyed``, so the JSON is parsed once and later stages restart from a
     durable table), runs the join and writes ``enriched`` (matched cores,
-    keyed by ``seq``) and ``alerts`` (unmatched cores).  Every table is
-    replaced on a rerun, so running again leaves the same rows.
+    keyed by ``seq``) and ``alerts`` (unmatched cores).  A rerun adds a new
+    version of every table, which then holds the same rows, none twice.
     """
     dec = records.decoded_feed(read_feed(spark, folder))
     write_table(records.quarantine(dec), f"{out}/quarantine")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from keystamp.plans import history_jobs, output_jobs
+from keystamp.sources.sinks import latest_version_path, read_table
 
 
 def test_backfill_rerun_replaces_tables(spark, data_dir, workdir):
@@ -15,9 +16,9 @@ def test_backfill_rerun_replaces_tables(spark, data_dir, workdir):
     assert sorted(second.collect()) == sorted(first)
     assert second.select("seq").distinct().count() == len(first)
     for table in ("quarantine", "alerts", "keyed"):
-        once = spark.read.parquet(f"{workdir}/{table}").count()
-        assert once > 0
-    alerts = spark.read.parquet(f"{workdir}/alerts")
+        assert read_table(spark, f"{workdir}/{table}").count() > 0
+        assert latest_version_path(spark, f"{workdir}/{table}").endswith("v=000002")
+    alerts = read_table(spark, f"{workdir}/alerts")
     assert alerts.select("seq").distinct().count() == alerts.count()
 
 
@@ -33,10 +34,10 @@ def test_split_and_export_write_every_record_once(spark, data_dir, workdir):
     folder = os.path.join(data_dir, "sf0.001")
     first = output_jobs.split_by_kind(spark, folder, f"{workdir}/split").count()
     again = output_jobs.split_by_kind(spark, folder, f"{workdir}/split").count()
-    written = spark.read.parquet(f"{workdir}/split/core").count() + spark.read.parquet(f"{workdir}/split/lookup").count()
+    written = read_table(spark, f"{workdir}/split/core").count() + read_table(spark, f"{workdir}/split/lookup").count()
     assert first == again == written
     rows = output_jobs.export_json(spark, folder, f"{workdir}/export")
-    lines = spark.read.text(f"{workdir}/export/export")
+    lines = spark.read.text(latest_version_path(spark, f"{workdir}/export/export"))
     assert lines.count() == rows.count()
     import json
 
