@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystamp.llm import licenses, mixing, secrets
+from keystamp.llm import licenses, mixing, secrets, token_files, top_products
 from keystamp.session import checkpoint_root, new_work_dir
 from keystamp.sources import table_path
 
 
+END_ID = 2
+BEST = 20
+
+
+def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """A tokenizer file's text; its folder is TOKENIZER_DIR unless given."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -51,3 +63,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sizes = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size"))
     taken = F.col("passes") * F.col("size") + F.col("part")
     return mixing.mix(sizes).select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in the corpus's token files."""
+    path = f"{new_work_dir(spark, 'tokens')}/ids"
+    token_files.write_token_files(read(spark, folder, "documents").select("doc_id", "text"), path, vocabulary(), END_ID)
+    return token_files.with_checksum(token_files.read_token_files(spark, path))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others."""
+    checkpoint_root(spark)
+    vectors = read(spark, folder, "embeddings").select("vec_id", top_products.scaled(F.col("embedding")).alias("weights"))
+    return top_products.top_products(vectors, F.col("vec_id") % 20 == 0, BEST)
