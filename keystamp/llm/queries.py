@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystamp.llm import licenses, mixing, secrets, token_files, top_products
+from keystamp.llm import contamination, licenses, mixing, repeated_lines, secrets, token_files, top_products
 from keystamp.session import checkpoint_root, new_work_dir
 from keystamp.sources import table_path
 
@@ -77,3 +77,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     vectors = read(spark, folder, "embeddings").select("vec_id", top_products.scaled(F.col("embedding")).alias("weights"))
     return top_products.top_products(vectors, F.col("vec_id") % 20 == 0, BEST)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that lose lines or sentences to earlier ones: the removed spans,
+    each with the document that keeps the text."""
+    found = repeated_lines.removed_spans(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.size("removed").cast("long").alias("n_removed"),
+        F.array_distinct("removed.kept_in").alias("kept_in"),
+        F.col("removed.start").alias("starts"),
+        F.col("removed.stop").alias("stops"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in documents, one row for each document and item."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return contamination.find_leaks(docs, read(spark, folder, "benchmark").select("item_id", "text")).drop("text_key")
