@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystamp.llm import contamination, licenses, mixing, repeated_lines, secrets, token_files, top_products
+from keystamp.llm import (
+    contamination,
+    licenses,
+    mixing,
+    near_duplicates,
+    repeated_lines,
+    secrets,
+    token_files,
+    top_products,
+)
 from keystamp.session import checkpoint_root, new_work_dir
 from keystamp.sources import table_path
 
@@ -96,3 +105,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in documents, one row for each document and item."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return contamination.find_leaks(docs, read(spark, folder, "benchmark").select("item_id", "text")).drop("text_key")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates; the smallest id of a group is kept."""
+    checkpoint_root(spark)
+    return near_duplicates.near_duplicates(read(spark, folder, "documents").select("doc_id", "text")).drop("text_key")
