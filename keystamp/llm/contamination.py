@@ -8,7 +8,7 @@ when its best stretch, where a match earns 1 and a substitution costs 4, has
 ``LEAST_WORDS`` matching words, or four fifths of a shorter item.  Such a
 stretch agrees in at least four of five words.
 
-Words are runs of letters and digits, A-Z lower-cased.  Items shorter than the
+Words are runs of letters and digits in lower case.  Items shorter than the
 shortest mask are too common to be told from ordinary text and are left out.
 Null and empty texts match nothing; equal items are reported for each item id.
 """
@@ -68,7 +68,7 @@ def benchmark_items(items: DataFrame) -> DataFrame:
                     names=["item_key", "words", "seeds"],
                 )
 
-    distinct = items.select(F.xxhash64("text").alias("item_key"), "text").dropDuplicates(["item_key"])
+    distinct = items.select(F.xxhash64("text").alias("item_key"), F.lower("text").alias("text")).dropDuplicates(["item_key"])
     return distinct.mapInArrow(read, "item_key long, words array<long>, seeds array<struct<seed:long,place:int>>")
 
 
@@ -116,7 +116,8 @@ def seed_regions(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                         names=["doc_id", "text_key", "origin", "words", "seeds"],
                     )
 
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+    lowered = F.lower("text").alias("text")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), lowered).mapInArrow(
         scan, "doc_id long, text_key long, origin long, words array<long>, seeds array<struct<seed:long,place:int>>"
     )
 

@@ -13,6 +13,7 @@ from keystamp.llm import (
     mixing,
     near_duplicates,
     repeated_lines,
+    repeated_substrings,
     secrets,
     token_files,
     top_products,
@@ -111,3 +112,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates; the smallest id of a group is kept."""
     checkpoint_root(spark)
     return near_duplicates.near_duplicates(read(spark, folder, "documents").select("doc_id", "text")).drop("text_key")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once strings of 400 bytes that occur elsewhere are removed."""
+    rest = repeated_substrings.without_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return rest.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
