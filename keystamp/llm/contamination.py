@@ -192,3 +192,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     ids = benchmark.select("item_id", F.xxhash64("text").alias("item_key"))
     return best.join(ids, "item_key").select("doc_id", "text_key", "item_id", "best.*")
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) without the documents that
+    hold benchmark passages."""
+    leaks = find_leaks(docs.select("doc_id", "text"), benchmark)
+    leaks = leaks.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_key"))
+    return rows.join(leaks, same, "left_anti").select("row.*")

@@ -77,12 +77,13 @@ def _table(df: DataFrame, path: str) -> DataFrame:
 def mix(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
     """How much of each row the mix takes.
 
-    ``rows`` (id, source, size) -> (id, source, size, source_size, target,
-    passes, part): the row is taken ``passes`` times in full, and ``part`` of
-    its words once more.
+    ``rows`` (id, source, size, and any other columns but the new ones) gains
+    (source_size, target, passes, part): the row is taken ``passes`` times in
+    full, and ``part`` of its words once more.
     """
     work = new_work_dir(rows.sparkSession, "mixing")
-    rows = _table(rows.withColumn("place", F.xxhash64("id", "size")), f"{work}/rows")
+    mixed = rows.withColumn("place", F.xxhash64("id", "size"))
+    rows = _table(mixed.select("source", "size", "place"), f"{work}/rows")
     state = source_targets(rows, weights, repeats).withColumns(
         {
             "passes": F.when(F.col("source_size") > 0, F.floor(F.round(F.col("target")) / F.col("source_size"))).otherwise(0),
@@ -98,11 +99,21 @@ def mix(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST
     order = lambda c: F.col(c).bitwiseXOR(F.lit(-(2**63)))
     share = F.when(F.col("bucket_size") > 0, F.floor(F.col("size") * (F.col("left") / F.col("bucket_size")))).otherwise(0)
     part = F.when(order("place") < order("prefix"), F.col("size")).when(F.col("place") == F.col("prefix"), share).otherwise(0)
-    return rows.join(limit, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "id", "source", "size", "source_size", "target", F.col("passes").cast("long").alias("passes"), part.cast("long").alias("part")
+    return (
+        mixed.join(limit, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumns({"passes": F.col("passes").cast("long"), "part": part.cast("long")})
+        .drop("place", "_source", "prefix", "left", "bucket_size")
     )
 
 
+def mixed_rows(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
+    """The mix itself: ``rows`` as for :func:`mix`, each as often as it is taken.
+    Texts stay whole, so a part counts as the full text from one half on."""
+    taken = F.col("passes") + F.when(2 * F.col("part") > F.col("size"), 1).otherwise(0)
+    every = F.sequence(F.lit(1).cast("long"), taken)
+    return mix(rows, weights, repeats).where(taken > 0).withColumn("copy", F.explode(every)).select(*rows.columns)
+
+
 def _refine(rows: DataFrame, state: DataFrame, level: int) -> DataFrame:
     """Split each source's boundary bucket by the next bits of the hash."""
     shift = 64 - BITS * level

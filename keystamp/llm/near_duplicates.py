@@ -80,6 +80,11 @@ def minhashes(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(low * f + high, starts) for f in factors], 1) if len(starts) else np.empty((0, COORDINATES), np.uint32)
 
 
+def vertex_of(doc_id: str, text: str) -> Column:
+    """The id, or for rows without one a number above all ids that is fixed by the text."""
+    return F.coalesce(F.col(doc_id).cast("long"), NO_ID + F.shiftrightunsigned(F.xxhash64(text), 3))
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) -> (doc_id, text_key, n_shingles, set_key, mins);
     the last two are null for empty sets."""
@@ -216,12 +221,12 @@ def confirmed_links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) -> (doc_id, text_key, n_shingles, component_id, kept)."""
+    """``docs`` (doc_id, text) -> (doc_id, vertex, text_key, n_shingles, component_id,
+    kept); ``vertex`` is the id, or a stand-in for rows without one."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-duplicates")
     signatures(docs).write.parquet(f"{work}/signatures")
     signed = spark.read.parquet(f"{work}/signatures")
-    # Rows without an id get a vertex above all ids.
     vertex = F.coalesce("doc_id", NO_ID + F.shiftrightunsigned("text_key", 3))
     signed = signed.withColumn("vertex", vertex)
     signed.where("set_key is not null").groupBy("set_key").agg(
@@ -232,8 +237,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = spark.read.parquet(f"{work}/nodes")
     wanted = nodes.select("vertex").distinct().join(classes.select("vertex", "text_key"), "vertex")
     texts = (
-        docs.select(F.coalesce(F.col("doc_id").cast("long"), NO_ID + F.shiftrightunsigned(F.xxhash64("text"), 3)).alias("vertex"), "text")
-        .withColumn("text_key", F.xxhash64("text"))
+        docs.select(vertex_of("doc_id", "text").alias("vertex"), F.xxhash64("text").alias("text_key"), "text")
         .join(wanted, ["vertex", "text_key"])
         .dropDuplicates(["vertex", "text_key"])
         .select("vertex", "text")
@@ -246,6 +250,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (
         signed.select("doc_id", "text_key", "n_shingles", "vertex")
         .join(groups.withColumnRenamed("node", "vertex"), "vertex", "left")
-        .select("doc_id", "text_key", "n_shingles", F.when(component < NO_ID, component).alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .select(
+            "doc_id",
+            "vertex",
+            "text_key",
+            "n_shingles",
+            F.when(component < NO_ID, component).alias("component_id"),
+            (F.col("vertex") == component).alias("kept"),
+        )
     )
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with one row of each group."""
+    kept = near_duplicates(docs.select("doc_id", "text")).where("kept").select("vertex", "text_key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), vertex_of("doc_id", "text").alias("vertex"), F.xxhash64("text").alias("text_key"))
+    return rows.join(kept, ["vertex", "text_key"]).dropDuplicates(["vertex", "text_key"]).select("row.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystamp.llm import (
@@ -17,6 +17,7 @@ from keystamp.llm import (
     secrets,
     token_files,
     top_products,
+    toxicity,
 )
 from keystamp.session import checkpoint_root, new_work_dir
 from keystamp.sources import table_path
@@ -111,7 +112,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates; the smallest id of a group is kept."""
     checkpoint_root(spark)
-    return near_duplicates.near_duplicates(read(spark, folder, "documents").select("doc_id", "text")).drop("text_key")
+    return near_duplicates.near_duplicates(read(spark, folder, "documents").select("doc_id", "text")).drop("vertex", "text_key")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +126,32 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def label_fold(doc_id: Column) -> Column:
+    """Fold 0 is held out, fold 1 sets thresholds, the others train."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[toxicity.Classifier, Column]:
+    """A trained classifier and the threshold for the row's language, as a column."""
+    fold = label_fold(F.col("doc_id"))
+    model = toxicity.fit(docs, labels.where(fold > 1))
+    cuts, common = toxicity.language_thresholds(docs, labels.where(fold == 1), model)
+    cut = F.lit(common)
+    for lang, value in cuts.items():
+        cut = F.when(F.col("lang") == lang, value).otherwise(cut)
+    return model, cut
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; ``flagged`` applies the cut of its language."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    model, cut = toxicity_model(docs, read(spark, folder, "labels"))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id",
+        F.coalesce(label_fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        (F.col("score") >= cut).alias("flagged"),
+    )
