@@ -3,8 +3,8 @@ shared work folder that jobs use for checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,33 +31,28 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "key
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this must be set (a folder every executor and the driver can
-    reach).  Only a local session without the setting gets a fresh private
-    folder, which is then registered as its checkpoint folder.
+    On a cluster ``spark.checkpoint.dir`` must name it when the session starts
+    (or ``SparkContext.setCheckpointDir`` afterwards): a folder that the driver
+    and every executor can reach.  Only a local session without one gets a
+    fresh private folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-    root = tempfile.mkdtemp(prefix="keystamp-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("start the session with spark.checkpoint.dir set to a shared folder to run jobs on a cluster")
+        root = tempfile.mkdtemp(prefix="keystamp-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of a job."""
-    import uuid
-
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A folder name of its own under the checkpoint root for one run of a job.
+    Spark creates the folder with the first table written there."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
