@@ -17,6 +17,7 @@ text.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,56 +30,63 @@ from keystamp.session import ship_package
 
 STORED = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 ROW_INDEX_STRIDE = 1000
-PIECES_KEPT = 400_000
+PIECES_KEPT = 800_000
 
 
 class PieceEncoder:
-    """Encodes texts with a vocabulary of the tokenizers library.
+    """Encodes texts with a byte-level vocabulary of the tokenizers library.
 
-    Byte-level vocabularies cut a text before every space that a visible
-    character follows, whatever else it holds, so the pieces between such
-    spaces can be encoded once and looked up afterwards.  Texts that contain a
-    special token's string are encoded as a whole.
+    Such a vocabulary cuts a text before every space that a visible character
+    follows, and between letters and a closing mark.  The pieces in between are
+    encoded once and looked up afterwards; new ones go to the library together,
+    one on each line.  Texts with other white space after a space, or with a
+    special token's string, are encoded as a whole.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
+        self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        parts = text.split(" ")
-        if "" not in parts and not any(p[0].isspace() for p in parts):
-            return [parts[0], *[" " + p for p in parts[1:]]]
-        out = [parts[0]]
-        for p in parts[1:]:
-            if p and not p[0].isspace():
-                out.append(" " + p)
-            else:
-                out[-1] += " " + p
-        return out
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if any(s in text for s in self.special):
-            return self._ids([text])[0]
-        pieces = self.pieces(text)
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        if new:
-            if len(self.known) > PIECES_KEPT:
-                self.known.clear()
-                new = list(dict.fromkeys(pieces))
-            self.known.update(zip(new, self._ids(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([r" (?:\s|$)", *map(re.escape, special)]))
+        (self.line_end,) = self._ids("\n")
+        self.marks = {m: self._ids(m).tobytes() for m in ".,;:!?"}
+        self.known: dict[str, bytes] = {}  # by word, with the space before it
+
+    def __reduce__(self):
+        return PieceEncoder, (self.vocabulary,)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        marked = {w for w in words if w[-1] in self.marks and w[:-1].isalpha()}
+        plain = ((words - marked) | {w[:-1] for w in marked}).difference(self.known)
+        broken = {w for w in plain if not w.isprintable()}
+        lines = list(plain - broken)
+        ids = self._ids("".join([f" {w}\n" for w in lines]))
+        data, start = ids.tobytes(), 0
+        for w, end in zip(lines, (4 * np.flatnonzero(ids == self.line_end)).tolist()):
+            self.known[w] = data[start:end]
+            start = end + 4
+        for w in broken:
+            self.known[w] = self._ids(" " + w).tobytes()
+        for w in marked:
+            self.known[w] = self.known[w[:-1]] + self.marks[w[-1]]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > PIECES_KEPT:
+            self.known.clear()
+        # The first word has no space before it.
+        split = [None if self.whole.search(t) else t.split(" ") for t in texts]
+        self._learn(set().union(*[s[1:] for s in split if s]).difference(self.known))
+        return [
+            self._ids(t).tobytes() if s is None else b"".join([self._ids(s[0]).tobytes(), *map(self.known.__getitem__, s[1:])])
+            for t, s in zip(texts, split)
+        ]
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
@@ -89,7 +97,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    # A worker process keeps the encoder, and the words it knows, from task to task.
+    shared = spark.sparkContext.broadcast(PieceEncoder(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
@@ -97,13 +106,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = PieceEncoder(shared.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared.value, np.array([end_id], "<u4").tobytes()
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             # A few rows at a time bounds memory when texts are long.
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                ids = [encoder(t or "") + end for t in rows.column("text").to_pylist()]
+                ids = [x + end for x in encoder([t or "" for t in rows.column("text").to_pylist()])]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(counts)
                 values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
@@ -144,7 +153,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("n_tokens").alias("total"))
         .select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     )
-    return stored.join(shards, "shard").select(
+    # The table of files is as long as the list of tasks that wrote them, which
+    # the driver holds anyway; ids then stay where they are read.
+    return stored.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids"
     )
 
