@@ -205,9 +205,9 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     return group
 
 
-def confirmed_links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed_links(texts: DataFrame) -> DataFrame:
     """Compare each node's documents on their full sets: (a, b) with b the
-    smallest member of a's group.  ``texts`` (vertex, text)."""
+    smallest member of a's group.  ``texts`` (node, vertex, text)."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vertex")
@@ -217,7 +217,7 @@ def confirmed_links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         ids = rows["vertex"].to_numpy()
         return pd.DataFrame({"a": ids[linked], "b": ids[group[linked]]})
 
-    return nodes.join(texts, "vertex").groupBy("node").applyInPandas(compare, "a long, b long")
+    return texts.groupBy("node").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -235,14 +235,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = spark.read.parquet(f"{work}/classes")
     candidate_nodes(classes.select("vertex", "mins"), work).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
-    wanted = nodes.select("vertex").distinct().join(classes.select("vertex", "text_key"), "vertex")
+    wanted = nodes.groupBy("vertex").agg(F.collect_list("node").alias("nodes")).join(classes.select("vertex", "text_key"), "vertex")
     texts = (
         docs.select(vertex_of("doc_id", "text").alias("vertex"), F.xxhash64("text").alias("text_key"), "text")
-        .join(wanted, ["vertex", "text_key"])
+        # The wanted rows grow with the corpus and must not be broadcast.
+        .join(wanted.hint("merge"), ["vertex", "text_key"])
         .dropDuplicates(["vertex", "text_key"])
-        .select("vertex", "text")
+        .select(F.explode("nodes").alias("node"), "vertex", "text")
     )
-    links = confirmed_links(nodes, texts)
+    links = confirmed_links(texts)
     # Rows that share an id, or a set, are linked without comparison.
     same = signed.where("set_key is not null").join(classes.select("set_key", F.col("vertex").alias("of")), "set_key")
     groups = components(links.union(same.where("vertex != of").select("vertex", "of").distinct()))
