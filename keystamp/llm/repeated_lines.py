@@ -72,13 +72,16 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """The units to remove: (doc_id, text_key, start, stop, kept_in), where
     ``kept_in`` is the document that keeps the text."""
     spark = docs.sparkSession
-    path = f"{new_work_dir(spark, 'units')}/units"
-    text_units(docs, least_words).write.parquet(path)
-    units = spark.read.parquet(path)
+    work = new_work_dir(spark, "units")
+    text_units(docs, least_words).write.parquet(f"{work}/units")
+    units = spark.read.parquet(f"{work}/units")
     rank = F.coalesce("doc_id", F.lit(LAST))
     # Counts and minima shrink in the map tasks, so a line that every document
     # holds costs one row from each of them.
     repeated = units.groupBy("digest").agg(F.count("*").alias("n"), F.min(rank).alias("first")).where("n > 1").drop("n")
+    # As a table of its own it joins straight from a shuffle, which Spark can split where a line is hot.
+    repeated.write.parquet(f"{work}/repeated")
+    repeated = spark.read.parquet(f"{work}/repeated")
     return (
         units.join(repeated, "digest")
         .where(F.col("again") | (rank != F.col("first")))

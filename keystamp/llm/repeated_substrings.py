@@ -236,7 +236,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, most
     once = table(once, "texts")
     copied = once.where("copies > 1").select("text_key", F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("stop"))
     regions = once.select("text_key", F.inline("regions"))
-    shared = regions.groupBy("key").count().where("count > 1").select("key")
+    # Written tables join straight from shuffles, which Spark can split where a key is hot.
+    shared = table(regions.groupBy("key").count().where("count > 1").select("key"), "keys")
     regions = table(regions.join(shared, "key"), "shared")
     one = F.struct("text_key", "low", "high", "anchor")
     distinct = table(regions.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(one).alias("one")), "distinct")
