@@ -30,7 +30,8 @@ MASKS = ("110110101", "111001011", "10110111")
 LEAST_WORDS = 13
 SIMILARITY = 0.8
 CONTEXT = 64
-FILTER_BITS = 22  # of the seed filter that every task gets: 4 MB whatever the benchmark's size
+FILTER_BITS = 22  # of places in the seed filter that every task gets: 4 MB whatever the benchmark's size
+FILTER_SHIFTS = (0, 21, 42)  # a seed's three places in the filter
 
 
 def seeds(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +91,9 @@ def seed_regions(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                 batch = whole.slice(low, high - low)
                 w = hasher(batch.column("text"))
                 found, places = seeds(w.hashes, w.first)
-                hit = keep[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                found, places = found[hit], places[hit]
+                for shift in FILTER_SHIFTS:
+                    hit = keep[(found >> np.uint64(shift) & np.uint64(len(keep) - 1)).astype(np.int64)]
+                    found, places = found[hit], places[hit]
                 order = np.argsort(places, kind="stable")
                 found, places = found[order], places[order]
                 if not len(places):
@@ -142,10 +144,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark_items(benchmark).write.parquet(f"{work}/items")
     items = spark.read.parquet(f"{work}/items")
     item_seeds = items.select("item_key", F.inline("seeds").alias("seed", "item_place"))
-    # Distinct leading bits of the seeds: at most 2 ** FILTER_BITS values.
-    bits = item_seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("bit")).distinct().toPandas()["bit"]
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[bits.to_numpy(np.int64)] = True
+    size = 1 << FILTER_BITS
+    places = F.explode(F.array(*[F.shiftrightunsigned("seed", s).bitwiseAND(F.lit(size - 1)) for s in FILTER_SHIFTS]))
+    # Distinct places: at most 2 ** FILTER_BITS, however large the benchmark is.
+    taken = item_seeds.select(places.alias("place")).distinct().toPandas()["place"]
+    wanted = np.zeros(size, bool)
+    wanted[taken.to_numpy(np.int64)] = True
     seed_regions(docs, wanted).write.parquet(f"{work}/regions")
     regions = spark.read.parquet(f"{work}/regions")
     region = ["doc_id", "text_key", "origin"]
