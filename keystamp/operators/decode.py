@@ -54,6 +54,8 @@ def decode_messages(df: DataFrame, text_col: str = "value", accept: str = ACCEPT
     if accept not in (ACCEPT_BOTH, ACCEPT_CORE, ACCEPT_LOOKUP):
         raise ValueError(f"unknown accept mode {accept!r}")
     base = df.columns
+    # An object that repeats a key is still one object; the last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     obj = F.col("obj")
     parsed = df.withColumn("obj", json_object(F.col(text_col)))
     typed = parsed.select(*base, "obj", *[field_type(obj, f).alias(f"_t_{f}") for f in _FIELDS])

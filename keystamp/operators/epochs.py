@@ -56,6 +56,22 @@ def key_epochs(keyed: DataFrame, ttl_seconds: int) -> DataFrame:
     )
 
 
+def first_lookups(keyed: DataFrame, ttl_seconds: int) -> DataFrame:
+    """The first lookup of each key and epoch that has one: ``id, epoch,
+    lookup_ts, lookup_seq``."""
+    bucket = utc_bucket(F.col("arrival_ts"), _bucket_seconds(ttl_seconds))
+    first = F.min(F.struct("arrival_ts", "seq")).alias("first")
+    lookups = keyed.where(F.col("kind") == KIND_LOOKUP).groupBy("id", bucket.alias("_b")).agg(first)
+    spans = key_epochs(keyed, ttl_seconds).select("id", "epoch", "first_ts", "last_ts")
+    return (
+        lookups.join(spans, "id")
+        .where(F.col("first.arrival_ts").between(F.col("first_ts"), F.col("last_ts")))
+        .groupBy("id", "epoch")
+        .agg(F.min("first").alias("first"))
+        .select("id", "epoch", F.col("first.arrival_ts").alias("lookup_ts"), F.col("first.seq").alias("lookup_seq"))
+    )
+
+
 def live_keys_by_day(keyed: DataFrame, epochs: DataFrame) -> DataFrame:
     """Keys holding live state at the end of each UTC day of the feed.
 

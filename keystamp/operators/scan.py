@@ -111,27 +111,3 @@ def global_prior_max(df: DataFrame, order: str, value: str, name: str, block_row
         value,
         name,
     ).drop("_all")
-
-
-def keyed_next_candidate(
-    df: DataFrame, keys: list[str], order: list[str], bucket: Column, is_candidate: str, value: str, name: str
-) -> DataFrame:
-    """Add ``name``: ``value`` of the key's first candidate row strictly after
-    each row in ``order`` (NULL when there is none).
-
-    ``is_candidate`` is a boolean column marking candidate rows; ``value`` is
-    taken from candidates only.
-    """
-    b = "_bucket"
-    df = df.withColumn(b, bucket)
-    cand_value = F.when(F.col(is_candidate), F.struct(F.col(value).alias("v")))
-    w = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    local = F.first(cand_value, ignorenulls=True).over(w)
-    per_bucket = df.groupBy(*keys, b).agg(F.min_by(cand_value, F.when(F.col(is_candidate), F.struct(*order))).alias("_first"))
-    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
-    following = per_bucket.select(*keys, b, F.first("_first", ignorenulls=True).over(wb).alias("_after"))
-    return (
-        df.join(following, [*keys, b], "inner")
-        .withColumn(name, F.coalesce(local, F.col("_after")).getField("v"))
-        .drop(b, "_after")
-    )

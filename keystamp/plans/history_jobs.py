@@ -11,7 +11,7 @@ from keystamp.plans.common import keyed, keyed_once, lookups
 from keystamp.plans.replay_jobs import ENRICHED_COLUMNS
 from keystamp.session import new_work_dir
 from keystamp.sources import read_history
-from keystamp.sources.sinks import write_sorted_table, write_table
+from keystamp.sources.sinks import latest_version_path, read_table, write_sorted_table, write_table
 
 
 def seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,14 +50,17 @@ def prewarm_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Create the current-lookup table at ``table`` from history, then merge
-    the feed's lookups into it by key.
+    """Merge the feed's lookups by key into the current-lookup table at
+    ``table``, which starts from history when there is none yet.
 
-    The table written from history is one version and the merged table the
-    next, so the merge never overwrites what it reads; merging the same
-    lookups again gives the same rows.
+    The merged table is a new version, so the merge never overwrites what it
+    reads; merging the same lookups again gives the same rows, and lookups
+    merged from earlier feeds stay.
     """
-    base = write_table(hist.snapshot_from_history(seed(spark, folder)), table)
+    if latest_version_path(spark, table) is None:
+        base = hist.snapshot_from_history(seed(spark, folder))
+    else:
+        base = read_table(spark, table)
     merged = hist.merge_latest(base, hist.snapshot_updates(lookups(spark, folder)))
     return write_table(merged, table).select(
         "id", "serial_number", "timestamp", "payload_ts", "arrival_ts", "source"

@@ -122,27 +122,27 @@ def wall_clock_stream(
     folder: str,
     hold_seconds: int = DEFAULT_HOLD_SECONDS,
     settle_seconds: int = 5,
-    max_wait_seconds: int = 600,
 ) -> DataFrame:
     """The live job with the original clocks: buffers are held for ``hold``
     seconds of wall clock and released by processing-time timers; late
     messages are handled like any other.  Runs until one hold (plus a margin)
-    has passed after the input was processed, so every buffer it opened has
-    been released, then stops the query."""
+    has passed since the last batch with input, so all input is read and every
+    buffer it opened has been released, then stops the query."""
     root = new_work_dir(spark, "live-wallclock")
     job = LiveJob(spark, root, hold_seconds=hold_seconds, ttl_seconds=DEFAULT_TTL_SECONDS,
                   lateness_seconds=None, clock="processing")
     job.ingest_feed(stream_feed(spark, table_path(folder, MIXED_FEED)))
     q = job.join(continuous=True)
-    started = time.time()
     try:
-        input_done = None
-        while q.isActive and time.time() - started < max_wait_seconds:
-            if input_done is None and any(p.get("numInputRows", 0) > 0 for p in q.recentProgress):
-                input_done = time.time()
-            if input_done is not None and time.time() - input_done > hold_seconds + settle_seconds:
-                break
-            time.sleep(0.5)
+        last_batch, quiet_since = None, None
+        while q.isActive:
+            progress = q.lastProgress
+            if progress is not None and (quiet_since is None or progress["batchId"] != last_batch and progress["numInputRows"] > 0):
+                last_batch, quiet_since = progress["batchId"], time.time()
+            if quiet_since is not None and time.time() - quiet_since > hold_seconds + settle_seconds:
+                if not q.status["isTriggerActive"]:
+                    break
+            time.sleep(0.2)
         if q.exception() is not None:
             raise q.exception()
     finally:

@@ -38,41 +38,19 @@ def late_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     km = keyed_once(spark, folder)
     settings = JoinSettings()
     missed = buffered.enrich_buffered(km, settings, "left").where(~F.col("matched"))
-    probes = missed.select(
-        "id",
-        F.unix_micros("release_ts").alias("t"),
-        F.lit(0).alias("prio"),
-        "seq",
-        F.lit(False).alias("cand"),
-        F.lit(None).cast("struct<seq:bigint,arrival_ts:timestamp>").alias("v"),
-        "release_ts",
-        "epoch",
-    )
-    lks = km.where(F.col("kind") == "lookup").select(
-        "id",
-        F.unix_micros("arrival_ts").alias("t"),
-        F.lit(1).alias("prio"),
-        "seq",
-        F.lit(True).alias("cand"),
-        F.struct("seq", "arrival_ts").alias("v"),
-        F.lit(None).cast("timestamp").alias("release_ts"),
-        F.lit(None).cast("int").alias("epoch"),
-    )
-    both = probes.unionByName(lks)
-    nxt = scan.keyed_next_candidate(
-        both, ["id"], ["t", "prio", "seq"], F.floor(F.col("t") / F.lit(3_600_000_000)), "cand", "v", "next"
-    ).where(~F.col("cand") & F.col("next").isNotNull())
-    ep = epochs.key_epochs(km, settings.ttl_seconds).select("id", "epoch", "last_ts")
+    # An unmatched core had no lookup before its release, so the lookup that
+    # came too late is its epoch's first.
+    first = epochs.first_lookups(km, settings.ttl_seconds)
     return (
-        nxt.join(ep, ["id", "epoch"])
-        .where(F.col("next.arrival_ts") <= F.col("last_ts"))
+        missed.join(first, ["id", "epoch"])
+        .where(F.col("lookup_ts") >= F.col("release_ts"))
         .select(
             "seq",
             "id",
             "release_ts",
-            F.col("next.seq").alias("lookup_seq"),
-            F.col("next.arrival_ts").alias("lookup_ts"),
-            ((F.unix_micros("next.arrival_ts") - F.unix_micros("release_ts")) / F.lit(1e6)).alias("miss_seconds"),
+            "lookup_seq",
+            "lookup_ts",
+            ((F.unix_micros("lookup_ts") - F.unix_micros("release_ts")) / F.lit(1e6)).alias("miss_seconds"),
         )
     )
 

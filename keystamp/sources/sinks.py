@@ -1,18 +1,20 @@
 """Writers for the tables and folders that jobs produce.
 
-A table is a folder of numbered versions, ``<path>/v=000001``, ... .  Every
+A table is a folder of numbered versions, ``<path>/_v000001``, ... .  Every
 write adds the next version and never removes or rewrites an earlier one;
 readers take the newest complete version, so running a job again on the same
 input replaces what the table holds instead of adding to it.  Each writer
 returns the version it wrote, read back, so callers see exactly what was
-stored.
+stored.  Version folders start with ``_``, which Spark's readers skip, so
+reading ``<path>`` directly fails instead of mixing versions: use
+:func:`read_table`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v="
+_PREFIX = "_v"
 
 
 def _fs(spark: SparkSession, path: str):

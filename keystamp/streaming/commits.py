@@ -38,6 +38,10 @@ class BatchCommits:
         """Path pattern that reads every committed batch of ``table``."""
         return f"{self.root}/{table}/*"
 
+    def has_table(self, table: str) -> bool:
+        """Whether any batch has written ``table``; fails when the store cannot be reached."""
+        return self._fs.exists(self._Path(f"{self.root}/{table}"))
+
     def is_committed(self, batch_id: int) -> bool:
         return self._fs.exists(self._Path(self._marker(batch_id)))
 

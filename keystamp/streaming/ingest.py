@@ -112,10 +112,15 @@ class TopicIngest:
     """``foreachBatch`` function for the two topics (already deduplicated by
     message id upstream).  Writes ``quarantine``, ``keyed_core`` and
     ``keyed_lookup`` per batch; ``publish_time`` plays the arrival and
-    ``message_id`` the sequence."""
+    ``message_id`` the sequence.
 
-    def __init__(self, root: str):
+    Records further than ``allowance_seconds`` behind the slower topic would be
+    dropped by the join stage's watermark; they go to the table ``late``
+    instead, so that none is lost unseen."""
+
+    def __init__(self, root: str, allowance_seconds: int):
         self.root = root
+        self.allowance_us = allowance_seconds * 1_000_000
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         commits = BatchCommits(batch.sparkSession, self.root)
@@ -135,8 +140,22 @@ class TopicIngest:
             # One table per topic, so the join stage can track event time per
             # topic and wait for the slower one.
             keyed = join_input(topics.topic_keyed(core, lookup))
+            seen = commits.last_state(batch_id) or {}
+            newest = {r["kind"]: r["a"] for r in keyed.groupBy("kind").agg(F.max("a_us").alias("a")).collect()}
+            if {"core", "lookup"} <= seen.keys():
+                progress_us = min(seen["core"], seen["lookup"])
+                late = F.col("a_us") < progress_us - self.allowance_us
+                lateness = (F.lit(progress_us) - F.col("a_us")) / F.lit(1e6)
+                commits.write(
+                    batch_id,
+                    "late",
+                    keyed.where(late).select(
+                        "seq", "arrival_ts", F.timestamp_micros(F.lit(progress_us)).alias("progress_ts"), lateness.alias("lateness_s")
+                    ),
+                )
+                keyed = keyed.where(~late)
             commits.write(batch_id, "keyed_core", keyed.where(F.col("kind") == "core"))
             commits.write(batch_id, "keyed_lookup", keyed.where(F.col("kind") == "lookup"))
-            commits.commit(batch_id, {})
+            commits.commit(batch_id, seen | {k: max(a, seen.get(k, a)) for k, a in newest.items()})
         finally:
             batch.unpersist()

@@ -115,7 +115,7 @@ class LiveJob:
             lookup_stream.withColumn("topic", F.lit("lookup"))
         )
         distinct = both.dropDuplicates(["topic", "message_id"])
-        q = self._run(distinct.writeStream.foreachBatch(TopicIngest(self.root)), "ingest")
+        q = self._run(distinct.writeStream.foreachBatch(TopicIngest(self.root, self.watermark_seconds - 1)), "ingest")
         if wait:
             q.awaitTermination()
         return q
@@ -124,6 +124,8 @@ class LiveJob:
         commits = BatchCommits(self.spark, self.root)
         streams = [
             self.spark.readStream.schema(KEYED_SCHEMA)
+            # However far this stage falls behind, it reads every committed file.
+            .option("maxFileAge", "36500d")
             .parquet(commits.glob(table))
             .withWatermark("arrival_ts", f"{self.watermark_seconds} seconds")
             for table in self.keyed_tables
@@ -178,12 +180,10 @@ class LiveJob:
         return self.spark.read.schema(schema).parquet(path)
 
     def _committed(self, root: str, table: str, schema) -> DataFrame:
-        import os
-
-        local = root.replace("file:", "")
-        if "://" not in root and not os.path.isdir(f"{local}/{table}"):
+        commits = BatchCommits(self.spark, root)
+        if not commits.has_table(table):
             return self.spark.createDataFrame([], schema)
-        return self._table(BatchCommits(self.spark, root).glob(table), schema)
+        return self._table(commits.glob(table), schema)
 
     def enriched(self) -> DataFrame:
         schema = OUTPUT_SCHEMA

@@ -51,6 +51,10 @@ MESSAGES = [
     '{"Color":"x","id":1}',
     '{"id":6,"color":"caf\\u00e9","can_dance":true,"timestamp":"t"}',
     "{'id':1,'color':'x'}",
+    '{"id":1,"color":"a","can_dance":true,"timestamp":"t"}{"id":2}',
+    '{"id":1,"color":"a","can_dance":true,"timestamp":"t"} junk }',
+    '{"id":1,"color":"a","can_dance":true,"timestamp":"t"},"end",{}',
+    '{"id":1,"id":7,"color":"a","can_dance":true,"timestamp":"t"}',
     "[1,2]",
     "null",
     "{bad",

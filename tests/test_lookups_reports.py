@@ -95,19 +95,6 @@ def test_stale_and_tied_lookups(lookup_df, lookup_rows):
     assert tied == exp_tied
 
 
-def test_next_candidate_scan(spark):
-    rng = random.Random(3)
-    rows = [(i, rng.choice([1, 2]), rng.randrange(200), rng.random() < 0.3) for i in range(200)]
-    df = spark.createDataFrame(rows, "seq bigint, id bigint, t bigint, cand boolean").withColumn("v", F.col("seq"))
-    got = {
-        r.seq: r.nxt
-        for r in scan.keyed_next_candidate(df, ["id"], ["t", "seq"], F.floor(F.col("t") / 17), "cand", "v", "nxt").collect()
-    }
-    for seq, key, t, _ in rows:
-        later = [r for r in rows if r[1] == key and r[3] and (r[2], r[0]) > (t, seq)]
-        assert got[seq] == (min(later, key=lambda r: (r[2], r[0]))[0] if later else None)
-
-
 def test_global_prior_max_small_blocks(spark):
     rng = random.Random(9)
     rows = [(i, rng.randrange(1000)) for i in range(500)]

@@ -17,7 +17,7 @@ def test_backfill_rerun_replaces_tables(spark, data_dir, workdir):
     assert second.select("seq").distinct().count() == len(first)
     for table in ("quarantine", "alerts", "keyed"):
         assert read_table(spark, f"{workdir}/{table}").count() > 0
-        assert latest_version_path(spark, f"{workdir}/{table}").endswith("v=000002")
+        assert latest_version_path(spark, f"{workdir}/{table}").endswith("_v000002")
     alerts = read_table(spark, f"{workdir}/alerts")
     assert alerts.select("seq").distinct().count() == alerts.count()
 
