@@ -64,11 +64,13 @@ class PieceEncoder:
     def _learn(self, words: set[str]) -> None:
         marked = {w for w in words if w[-1] in self.marks and w[:-1].isalpha()}
         plain = ((words - marked) | {w[:-1] for w in marked}).difference(self.known)
-        broken = {w for w in plain if not w.isprintable()}
+        # Single line ends inside a word are tokens of their own.
+        broken = {w for w in plain if not w.isprintable() and not all(p and p.isprintable() for p in w.split("\n"))}
         lines = list(plain - broken)
         ids = self._ids("".join([f" {w}\n" for w in lines]))
+        last = np.cumsum([1 + w.count("\n") for w in lines], dtype=np.int64) - 1
         data, start = ids.tobytes(), 0
-        for w, end in zip(lines, (4 * np.flatnonzero(ids == self.line_end)).tolist()):
+        for w, end in zip(lines, (4 * np.flatnonzero(ids == self.line_end)[last]).tolist()):
             self.known[w] = data[start:end]
             start = end + 4
         for w in broken:
