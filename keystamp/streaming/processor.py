@@ -157,8 +157,11 @@ class WallClockJoin(StatefulProcessor):
     clock from the moment its first core (or the key's first lookup) is
     processed, while an epoch ends after ``ttl`` of event time without a
     message.  Messages apply in processing order, so late messages are
-    handled like any other; results depend on the wall clock.  Idle keys are
-    removed from the state store by a processing-time time to live.
+    handled like any other; results depend on the wall clock.
+
+    When an epoch ends while cores are held, they leave with the lookup it
+    knew.  Spark removes the state of a key that stays idle for the hold and
+    the time to live of wall clock.
     """
 
     def __init__(self, hold_seconds: int, ttl_seconds: int):
@@ -167,10 +170,9 @@ class WallClockJoin(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.meta = handle.getValueState("meta", META_DDL)
+        self.meta = handle.getValueState("meta", META_DDL, ttlDurationMs=self.hold_ms + self.ttl_us // 1000)
         self.buffer = handle.getListState("buffer", MESSAGE_DDL)
 
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         if key[0] is None:
             return iter([])
@@ -183,8 +185,12 @@ class WallClockJoin(StatefulProcessor):
         m = KeyMachine.restore(0, self.ttl_us, meta, buffer, [])
         now = timerValues.getCurrentProcessingTimeInMs()
         had_timer = m.deadline is not None
+        out = []
         for msg in msgs:
-            if m.started and msg.a - m.last_a >= self.ttl_us and not m.buffer:
+            if m.started and msg.a - m.last_a >= self.ttl_us:
+                if m.buffer:
+                    m.deadline = min(m.deadline, now // 1000)
+                    m._release(out)
                 m._expire()
             m.started = True
             if msg.kind == CORE:
@@ -207,7 +213,7 @@ class WallClockJoin(StatefulProcessor):
         if m.deadline is not None:
             self.handle.registerTimer(m.deadline * 1000)
         self._store(m)
-        return iter([])
+        return iter([released_frame(key[0], out)] if out else [])
 
     def _store(self, m: KeyMachine):
         self.meta.update(m.meta())

@@ -3,6 +3,7 @@ stopped and restarted, compared with the batch replay."""
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -159,3 +160,44 @@ def test_topics_count_each_message_once(spark, workdir, copies):
     rows = job.enriched().collect()
     assert [(r.seq, r.current_serial) for r in rows] == [(1, 5)]
     assert [r.reason for r in job.quarantine().collect()] == ["bad_utf8"]
+
+
+def wall_clock_job(spark, workdir, ttl_seconds):
+    return LiveJob(spark, f"{workdir}/job", hold_seconds=0, ttl_seconds=ttl_seconds, lateness_seconds=None, clock="processing")
+
+
+def run_some_batches(job, batches=3, limit=60):
+    """Wall-clock timers keep a query going without input, so it is stopped here."""
+    q = job.join(continuous=True)
+    stop_by = time.monotonic() + limit
+    while q.isActive and len(q.recentProgress) < batches and time.monotonic() < stop_by:
+        time.sleep(0.1)
+    seen = len(q.recentProgress)
+    q.stop()
+    assert q.exception() is None and seen >= batches
+
+
+def test_wall_clock_epoch_ends_with_cores_held(spark, workdir):
+    rows = feed_rows(
+        [
+            (0, '{"id":1,"serial_number":7,"timestamp":"2023-05-28T10:19:27Z"}'),
+            (10, '{"id":1,"color":"held","can_dance":true,"timestamp":"x"}'),
+            (509, '{"id":1,"color":"after","can_dance":true,"timestamp":"x"}'),
+        ]
+    )
+    write_files(spark, f"{workdir}/in", rows, per_file=3)
+    job = wall_clock_job(spark, workdir, ttl_seconds=100)
+    job.ingest_feed(stream_feed(spark, f"{workdir}/in/*"))
+    run_some_batches(job)
+    assert [(r.seq, r.current_serial) for r in job.enriched().collect()] == [(1, 7)]
+    assert [r.seq for r in job.alerts().collect()] == [2]
+
+
+@pytest.mark.parametrize("ttl_seconds, known", [(1, []), (86_400, [1])])
+def test_wall_clock_forgets_idle_keys(spark, workdir, ttl_seconds, known):
+    write_files(spark, f"{workdir}/in", feed_rows([(0, '{"id":1,"serial_number":7,"timestamp":"2023-05-28T10:19:27Z"}')]))
+    job = wall_clock_job(spark, workdir, ttl_seconds)
+    job.ingest_feed(stream_feed(spark, f"{workdir}/in/*"))
+    run_some_batches(job)
+    state = spark.read.format("statestore").option("stateVarName", "meta").load(f"{workdir}/job/_checkpoints/join")
+    assert [r.id for r in state.select("key.id").collect()] == known
