@@ -10,7 +10,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystamp.operators import scan
@@ -137,3 +137,27 @@ def tied_instants(lookups: DataFrame) -> DataFrame:
         F.max_by("serial_number", "last").alias("winning_serial"),
     )
     return grouped.where(F.col("distinct_serials") >= 2)
+
+
+def lookup_in_force(cores: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each row of ``cores`` with the newest lookup of its key that is not newer
+    than the row itself, by payload time.
+
+    ``cores`` (id, payload_ts, any others), ``lookups`` (id, payload_ts, lookup: a
+    struct whose order settles ties) -> (core, found): ``core`` holds the row,
+    ``found`` the lookup with its payload_ts, or null.  Both sides are merged by
+    hour, with a prefix over earlier hours, so no task sees a whole key.
+    """
+    timed = cores.select("id", "payload_ts", F.struct("*").alias("core"))
+    rows = (
+        timed.where("payload_ts is not null")
+        .unionByName(lookups.select("id", "payload_ts", "lookup"), allowMissingColumns=True)
+        .withColumn("_hour", _hour("payload_ts"))
+        .withColumn("_own", F.when(F.col("lookup").isNotNull(), F.struct("payload_ts", "lookup")))
+    )
+    earlier = scan.bucket_prefix(rows, ["id"], "_hour", {"_newest": F.max("_own")}, {"_before": ("last", F.col("_newest"))})
+    # Rows of the same instant are peers in this frame.
+    so_far = Window.partitionBy("id", "_hour").orderBy("payload_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumn("_local", F.max("_own").over(so_far)).where("core is not null").join(earlier, ["id", "_hour"])
+    found = placed.select("core", F.coalesce("_local", "_before").alias("found"))
+    return found.unionByName(timed.where("payload_ts is null").select("core"), allowMissingColumns=True)

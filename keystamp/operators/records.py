@@ -126,3 +126,12 @@ def payload_timestamps(decoded: DataFrame) -> DataFrame:
         .where(F.col("timestamp").isNotNull())
         .select("seq", "timestamp", parse_iso_instant(F.col("timestamp")).alias("payload_ts"))
     )
+
+
+def fail_on_invalid(decoded: DataFrame) -> DataFrame:
+    """The same rows, for jobs that must not skip bad input: reading an invalid
+    message stops the job with an error that names its seq and reason."""
+    fault = F.concat(F.lit("invalid message, seq "), F.col("seq").cast("string"), F.lit(": "), F.col("reason"))
+    # Behind a generator the check sees only rows that earlier joins and filters keep.
+    rows = decoded.select(F.inline(F.array(F.struct("*"))))
+    return rows.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(fault).cast("boolean")))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keystamp.config import JoinSettings
+from keystamp.functions.instants import parse_iso_instant
 from keystamp.operators import buffered
 from keystamp.operators import history as hist
+from keystamp.operators.lookups import lookup_in_force
 from keystamp.plans.common import keyed, keyed_once, lookups
 from keystamp.plans.replay_jobs import ENRICHED_COLUMNS
 from keystamp.session import new_work_dir
@@ -70,3 +73,47 @@ def upsert_snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current-lookup table seeded from history and updated from the feed."""
     return upsert_snapshot(spark, folder, new_work_dir(spark, "lookup-snapshot"))
+
+
+def extend_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Write the lookup history together with the feed's lookups to ``table``,
+    each update once, so that later warm starts can be built from it."""
+    update = ["id", "serial_number", "timestamp", "published_at"]
+    told = read_history(spark, folder).select(*update, F.lit(True).alias("told"))
+    fed = lookups(spark, folder).withColumnRenamed("arrival_ts", "published_at").select(*update, F.lit(False).alias("told"))
+    source = F.when(F.bool_or("told"), "history").otherwise("feed")
+    return write_table(
+        told.unionByName(fed).groupBy(*update).agg(source.alias("source"), F.count(F.lit(1)).alias("copies")), table
+    )
+
+
+def history_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The extended history in a fresh table."""
+    return extend_history(spark, folder, new_work_dir(spark, "history-archive"))
+
+
+def point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every core with the serial in force at its own payload time, from history
+    and feed lookups together; arrival times only settle ties."""
+    km = keyed_once(spark, folder)
+    instant = parse_iso_instant(F.col("timestamp"))
+    cores = km.where(F.col("kind") == "core").select("seq", "id", "color", "can_dance", "timestamp", instant.alias("payload_ts"))
+
+    def lookup(arrival: str, fed: int, number: str):
+        order = [F.col(arrival).alias("arrival_ts"), F.lit(fed).alias("fed"), F.col(number).alias("number")]
+        return F.struct(*order, "serial_number").alias("lookup")
+
+    fed = km.where(F.col("kind") == "lookup").select("id", "payload_ts", lookup("arrival_ts", 1, "seq"))
+    told = (
+        read_history(spark, folder)
+        .where("id is not null and serial_number is not null")
+        .select("id", instant.alias("payload_ts"), lookup("published_at", 0, "record_id"))
+        .where("payload_ts is not null")
+    )
+    return lookup_in_force(cores, fed.unionByName(told)).select(
+        *[f"core.{c}" for c in ("seq", "id", "color", "can_dance")],
+        F.col("found.lookup.serial_number").alias("current_serial"),
+        "core.timestamp",
+        "core.payload_ts",
+        F.col("found.payload_ts").alias("lookup_ts"),
+    )

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystamp.config import JoinSettings
+from keystamp.functions.calendar import utc_hour
 from keystamp.operators import buffered, records
 from keystamp.plans.common import decoded
 from keystamp.plans.replay_jobs import ENRICHED_COLUMNS
-from keystamp.session import new_work_dir
+from keystamp.session import checkpoint_root, new_work_dir
 from keystamp.sources import read_feed
 from keystamp.sources.sinks import write_json_lines, write_table
 
@@ -98,3 +99,36 @@ def export_json(spark: SparkSession, folder: str, out: str, settings: JoinSettin
 def export_job(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON-lines export into a fresh folder."""
     return export_json(spark, folder, new_work_dir(spark, "export"))
+
+
+def load_by_hour(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load the feed's typed records into ``out/records``, hour by hour of
+    arrival; an hour with an invalid message loads nothing.
+
+    Returns the table ``out/hours``: what each hour held, and the first fault
+    of those that failed."""
+    checkpoint_root(spark)
+    dec = decoded(spark, folder).drop("obj", "value").withColumn("hour", utc_hour(F.col("arrival_ts"))).checkpoint()
+    fault = F.min(F.when(F.col("reason").isNotNull(), F.struct("seq", "reason")))
+    found = F.sum(F.col("is_core").cast("int") + F.col("is_lookup").cast("int"))
+    hours = dec.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"), found.alias("found"), fault.alias("fault"))
+    loaded = F.col("fault").isNull()
+    hours = write_table(
+        hours.select(
+            "hour",
+            "messages",
+            loaded.alias("loaded"),
+            F.when(loaded, F.col("found")).otherwise(0).alias("records"),
+            F.col("fault.seq").alias("failed_seq"),
+            F.col("fault.reason").alias("reason"),
+        ),
+        f"{out}/hours",
+    )
+    sound = dec.join(hours.where("loaded").select("hour"), "hour")
+    write_table(records.keyed_messages(records.fail_on_invalid(sound)), f"{out}/records")
+    return hours
+
+
+def strict_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly load into a fresh folder."""
+    return load_by_hour(spark, folder, new_work_dir(spark, "hourly-load"))

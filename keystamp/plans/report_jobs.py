@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keystamp.config import DEFAULT_LATENESS_SECONDS, DEFAULT_TTL_SECONDS, JoinSettings
 from keystamp.functions.calendar import utc_date, utc_hour
 from keystamp.functions.instants import parse_iso_instant
+from keystamp.functions.jsonfields import field_type
 from keystamp.operators import approx, buffered, epochs, scan
 from keystamp.operators.lookups import latest_lookup
 from keystamp.operators.scalars import with_scalars
@@ -98,6 +99,31 @@ def invalid_reasons(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def invalid_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid feed messages counted by reason and by the field at fault.
+
+    A ``bad_core`` message counts once under each of its faulty fields; for
+    ``bad_json`` the field is ``value``, the whole message."""
+    t = {f: field_type(F.col("obj"), f) for f in ("color", "can_dance", "timestamp")}
+    core_faults = F.array_compact(
+        F.array(
+            F.when(~t["color"].isin("STRING", "VOID"), F.lit("color")),
+            F.when(t["can_dance"].isNull() | ~t["can_dance"].isin("BOOLEAN", "VOID"), F.lit("can_dance")),
+            F.when(t["timestamp"].isNull() | ~t["timestamp"].isin("STRING", "VOID"), F.lit("timestamp")),
+        )
+    )
+    faults = F.when(F.col("reason") == "bad_core", core_faults)
+    for reason, field in (("bad_json", "value"), ("bad_id", "id"), ("bad_serial", "serial_number"), ("bad_timestamp", "timestamp")):
+        faults = faults.when(F.col("reason") == reason, F.array(F.lit(field)))
+    return (
+        decoded(spark, folder)
+        .where(F.col("reason").isNotNull())
+        .select("reason", F.explode(faults).alias("field"))
+        .groupBy("reason", "field")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def kinds_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of feed messages by kind."""
     return (
