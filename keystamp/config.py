@@ -37,3 +37,22 @@ class JoinSettings:
         # expire; the replay relies on it.
         if self.ttl_seconds <= self.hold_seconds:
             raise ValueError("ttl_seconds must exceed hold_seconds")
+
+
+@dataclass(frozen=True)
+class JoinFields:
+    """Names of the columns that the buffered join reads and adds.
+
+    ``kind`` holds ``core`` or ``lookup``.  Keys and values may have any type
+    that Spark can group and order.
+    """
+
+    key: str = "id"
+    kind: str = "kind"
+    seq: str = "seq"
+    arrival: str = "arrival_ts"
+    payload: str = "payload_ts"
+    value: str = "serial_number"
+    # The core record's own columns that the result keeps, and the value's name there.
+    carried: tuple[str, ...] = ("color", "can_dance", "timestamp")
+    stamped: str = "current_serial"

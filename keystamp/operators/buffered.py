@@ -39,64 +39,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from keystamp.config import KIND_CORE, KIND_LOOKUP, JoinSettings
+from keystamp.config import KIND_CORE, KIND_LOOKUP, JoinFields, JoinSettings
 
 _MICROS = 1_000_000
 SOURCE_SEED = 0
 SOURCE_FEED = 1
 
-WALK_SCHEMA = T.StructType(
-    [
-        T.StructField("row_type", T.StringType()),
-        T.StructField("hold", T.LongType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("sec", T.LongType()),
-        T.StructField("epoch", T.IntegerType()),
-        T.StructField("open_sec", T.LongType()),
-        T.StructField("release_sec", T.LongType()),
-        T.StructField("moved", T.BooleanType()),
-        T.StructField("cores", T.LongType()),
-        T.StructField("core_offset", T.LongType()),
-        T.StructField("opener_a", T.LongType()),
-        T.StructField("opener_seq", T.LongType()),
-        T.StructField("best_payload", T.LongType()),
-        T.StructField("best_a", T.LongType()),
-        T.StructField("best_src", T.IntegerType()),
-        T.StructField("best_seq", T.LongType()),
-        T.StructField("best_serial", T.LongType()),
-        T.StructField("last_a", T.LongType()),
-    ]
-)
-_WALK_ARROW = pa.schema(
-    [
-        ("row_type", pa.string()),
-        ("hold", pa.int64()),
-        ("id", pa.int64()),
-        ("sec", pa.int64()),
-        ("epoch", pa.int32()),
-        ("open_sec", pa.int64()),
-        ("release_sec", pa.int64()),
-        ("moved", pa.bool_()),
-        ("cores", pa.int64()),
-        ("core_offset", pa.int64()),
-        ("opener_a", pa.int64()),
-        ("opener_seq", pa.int64()),
-        ("best_payload", pa.int64()),
-        ("best_a", pa.int64()),
-        ("best_src", pa.int32()),
-        ("best_seq", pa.int64()),
-        ("best_serial", pa.int64()),
-        ("last_a", pa.int64()),
-    ]
-)
+
+def walk_schema(key_type: T.DataType, value_type: T.DataType) -> T.StructType:
+    """Columns of the walk's rows, for keys and lookup values of the given types."""
+    long, flag = T.LongType(), T.BooleanType()
+    fields = {
+        "row_type": T.StringType(),
+        "hold": long,
+        "id": key_type,
+        "sec": long,
+        "epoch": T.IntegerType(),
+        "open_sec": long,
+        "release_sec": long,
+        "moved": flag,
+        "cores": long,
+        "core_offset": long,
+        "opener_a": long,
+        "opener_seq": long,
+        "best_payload": long,
+        "best_a": long,
+        "best_src": T.IntegerType(),
+        "best_seq": long,
+        "best_serial": value_type,
+        "last_a": long,
+    }
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
 def _cut_second(micros):
     return F.floor(micros / F.lit(_MICROS)).cast("bigint")
 
 
-def join_messages(keyed: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+def join_messages(keyed: DataFrame, seeds: DataFrame | None = None, fields: JoinFields = JoinFields()) -> DataFrame:
     """Normalise keyed messages (and optional seed lookups) for the join.
 
     Output: ``id, kind, seq, src, a`` (arrival in microseconds), ``sec``,
@@ -105,13 +87,13 @@ def join_messages(keyed: DataFrame, seeds: DataFrame | None = None) -> DataFrame
     arrive in the same microsecond.
     """
     feed = keyed.select(
-        "id",
-        "kind",
-        "seq",
+        F.col(fields.key).alias("id"),
+        F.col(fields.kind).alias("kind"),
+        F.col(fields.seq).alias("seq"),
         F.lit(SOURCE_FEED).alias("src"),
-        F.unix_micros("arrival_ts").alias("a"),
-        F.unix_micros("payload_ts").alias("payload"),
-        "serial_number",
+        F.unix_micros(fields.arrival).alias("a"),
+        F.unix_micros(fields.payload).alias("payload"),
+        F.col(fields.value).alias("serial_number"),
     )
     if seeds is not None:
         feed = feed.unionByName(
@@ -166,12 +148,12 @@ def slots(messages: DataFrame) -> DataFrame:
     )
 
 
-def _walk_partition(hold: int, ttl_us: int):
+def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
     """The per-key state machine over time-ordered slots of one partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal hold
-        out = {f.name: [] for f in _WALK_ARROW}
+        out = {f.name: [] for f in schema}
         cur = None
         st = {}
 
@@ -222,11 +204,12 @@ def _walk_partition(hold: int, ttl_us: int):
                 opener_seq=st["opener"][2],
                 **bf,
             )
-            total = 0
+            total = since_open = 0
             for sec, n, offset in st["buffer"]:
                 total += n
+                since_open += n * (sec - st["open_sec"]) * _MICROS + offset
                 emit("slot", sec, cores=n, core_offset=offset, **common)
-            emit("buffer", st["open_sec"], cores=total, **common)
+            emit("buffer", st["open_sec"], cores=total, core_offset=since_open, **common)
             st["deadline"] = None
             st["buffer"] = []
 
@@ -245,7 +228,7 @@ def _walk_partition(hold: int, ttl_us: int):
                 release()
 
         def flush():
-            batch = pa.RecordBatch.from_pydict(out, schema=_WALK_ARROW)
+            batch = pa.RecordBatch.from_pydict(out, schema=schema)
             for v in out.values():
                 v.clear()
             return batch
@@ -324,7 +307,8 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
     """Run the per-key state machine over slots.
 
     Returns rows of three types: ``slot`` (a core slot with its buffer's
-    outcome), ``buffer`` (one per buffer) and ``state`` (each key's state at
+    outcome), ``buffer`` (one per buffer; ``core_offset`` sums the microseconds
+    from the second it opened in to its cores' arrivals) and ``state`` (each key's state at
     the end of its input, before the final release).  When ``slot_rows`` has
     a ``hold`` column, each ``(hold, id)`` is walked separately with that hold
     (in seconds), which runs several holds over one slot aggregation.
@@ -338,15 +322,18 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
         ordered = slot_rows.repartition("hold", "id").sortWithinPartitions("hold", "id", "sec")
     else:
         ordered = slot_rows.repartition("id").sortWithinPartitions("id", "sec")
-    return ordered.mapInArrow(_walk_partition(hold, ttl_us), WALK_SCHEMA)
+    schema = walk_schema(slot_rows.schema["id"].dataType, slot_rows.schema["bl_serial"].dataType)
+    return ordered.mapInArrow(_walk_partition(hold, ttl_us, to_arrow_schema(schema)), schema)
 
 
 def _seconds_ts(col):
     return F.timestamp_seconds(col)
 
 
-def buffered_walk(keyed: DataFrame, settings: JoinSettings, seeds: DataFrame | None = None) -> DataFrame:
-    return walk(slots(join_messages(keyed, seeds)), settings)
+def buffered_walk(
+    keyed: DataFrame, settings: JoinSettings, seeds: DataFrame | None = None, fields: JoinFields = JoinFields()
+) -> DataFrame:
+    return walk(slots(join_messages(keyed, seeds, fields)), settings)
 
 
 def _slot_outcomes(walked: DataFrame) -> DataFrame:
@@ -366,40 +353,29 @@ def enrich_buffered(
     settings: JoinSettings = JoinSettings(),
     how: str = "inner",
     seeds: DataFrame | None = None,
+    fields: JoinFields = JoinFields(),
 ) -> DataFrame:
     """Released core records with their serial and release time.
 
+    ``fields`` names the columns, so that other records than the feed's can be
+    enriched; seeds keep the default names.
+
     ``how='inner'`` keeps matched cores only; ``how='left'`` keeps every core
     with ``matched`` and a NULL serial when no lookup qualified.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    outcomes = _slot_outcomes(buffered_walk(keyed, settings, seeds))
-    cores = keyed.where(F.col("kind") == KIND_CORE).select(
-        "seq",
-        "id",
-        "arrival_ts",
-        "color",
-        "can_dance",
-        "timestamp",
-        _cut_second(F.unix_micros("arrival_ts")).alias("sec"),
+    outcomes = _slot_outcomes(buffered_walk(keyed, settings, seeds, fields)).withColumnsRenamed(
+        {"id": fields.key, "current_serial": fields.stamped}
     )
-    joined = cores.join(outcomes, ["id", "sec"], "inner")
+    own = [fields.seq, fields.key, fields.arrival, *fields.carried]
+    cores = keyed.where(F.col(fields.kind) == KIND_CORE).select(
+        *own, _cut_second(F.unix_micros(fields.arrival)).alias("sec")
+    )
+    joined = cores.join(outcomes, [fields.key, "sec"], "inner")
     if how == "inner":
         joined = joined.where("matched")
-    return joined.select(
-        "seq",
-        "id",
-        "arrival_ts",
-        "color",
-        "can_dance",
-        "current_serial",
-        "timestamp",
-        "release_ts",
-        "matched",
-        "epoch",
-        "from_history",
-    )
+    return joined.select(*own, fields.stamped, "release_ts", "matched", "epoch", "from_history")
 
 
 def hold_buffers(keyed: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

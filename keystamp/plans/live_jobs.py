@@ -46,6 +46,17 @@ def enrich_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.enriched().select(*ENRICHED_COLUMNS)
 
 
+def hourly_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched records and active keys by hour of release, counted behind the
+    live join once the whole feed is read."""
+    job = LiveJob(spark, new_work_dir(spark, "live-hourly"))
+    job.ingest_feed(stream_feed(spark, table_path(folder, MIXED_FEED)))
+    job.count_by_hour()
+    job.end_input()
+    job.count_by_hour()
+    return job.hourly_counts()
+
+
 def quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live validation: the quarantine sink after the whole feed is read."""
     job = LiveJob(spark, new_work_dir(spark, "live-quarantine"))

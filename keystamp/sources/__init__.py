@@ -8,6 +8,7 @@ from keystamp.sources.tables import (
     MIXED_FEED,
     LOOKUP_HISTORY,
     TOPIC_SCHEMA,
+    read_events,
     read_feed,
     read_history,
     read_topic,
@@ -24,6 +25,7 @@ __all__ = [
     "MIXED_FEED",
     "LOOKUP_HISTORY",
     "TOPIC_SCHEMA",
+    "read_events",
     "read_feed",
     "read_history",
     "read_topic",

@@ -14,6 +14,7 @@ MIXED_FEED = "mixed_feed"
 CORE_TOPIC = "core_topic"
 LOOKUP_TOPIC = "lookup_topic"
 LOOKUP_HISTORY = "lookup_history"
+EVENTS = "events"
 
 # One transport carrying both record kinds as JSON text.
 FEED_SCHEMA = T.StructType(
@@ -46,6 +47,17 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+# What users did, and the amount of each purchase; times are UTC.
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType(), False),
+        T.StructField("ts", T.TimestampType(), True),
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("event_type", T.StringType(), True),
+        T.StructField("value", T.DoubleType(), True),
+    ]
+)
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in ``folder`` (one parquet file or folder per table)."""
@@ -76,6 +88,10 @@ def read_history(spark: SparkSession, folder: str, name: str = LOOKUP_HISTORY) -
     return spread(spark.read.schema(HISTORY_SCHEMA).parquet(table_path(folder, name)))
 
 
+def read_events(spark: SparkSession, folder: str, name: str = EVENTS) -> DataFrame:
+    return spread(spark.read.schema(EVENTS_SCHEMA).parquet(table_path(folder, name)))
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path that a file stream can watch: a folder as it is, and a table
     stored as one file as a glob matching exactly that file."""

@@ -54,6 +54,30 @@ class JoinOutput:
             batch.unpersist()
 
 
+class CountOutput:
+    """``foreachBatch`` function of the hourly counts: commits the hours that are complete."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        commits = BatchCommits(batch.sparkSession, self.root)
+        if not commits.is_committed(batch_id):
+            commits.write(batch_id, "hours", batch)
+            commits.commit(batch_id, {})
+
+
+def enriched_by_hour(released: DataFrame) -> DataFrame:
+    """Matched cores and their distinct keys by UTC hour of release: ``hour,
+    records, ids``.  Counting by key first keeps one number for each key and
+    hour in state, and spreads an hour over all tasks."""
+    per_key = released.where("matched").groupBy(F.window("release_ts", "1 hour"), "id").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = per_key.groupBy(F.window(F.window_time("window"), "1 hour").alias("hours"))
+    return per_hour.agg(F.sum("n").alias("records"), F.count("id").alias("ids")).select(
+        F.col("hours.start").alias("hour"), "records", "ids"
+    )
+
+
 @dataclass
 class LiveJob:
     spark: SparkSession
@@ -135,28 +159,45 @@ class LiveJob:
             keyed = keyed.unionByName(other)
         return keyed
 
-    def join(self, initial_state: DataFrame | None = None, wait: bool = True, continuous: bool = False):
-        """Run the join stage over everything the ingest stage has committed."""
+    def released(self, initial_state: DataFrame | None = None) -> DataFrame:
+        """The released cores as a stream.  In event time ``release_ts`` is the
+        event time of its rows, for stateful operators that follow."""
         if len(self.keyed_tables) > 1:
             policy = self.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy", "min")
             if policy.lower() != "min":
                 raise ValueError("the join stage needs spark.sql.streaming.multipleWatermarkPolicy=min")
         grouped = self._keyed_stream().groupBy("id")
         if self.clock == "event":
-            processor, mode = EventTimeJoin(self.hold_seconds, self.ttl_seconds), "EventTime"
+            processor, mode, event_time = EventTimeJoin(self.hold_seconds, self.ttl_seconds), "EventTime", "release_ts"
         else:
-            processor, mode = WallClockJoin(self.hold_seconds, self.ttl_seconds), "ProcessingTime"
+            processor, mode, event_time = WallClockJoin(self.hold_seconds, self.ttl_seconds), "ProcessingTime", ""
         init = initial_state.groupBy("id") if initial_state is not None else None
-        released = grouped.transformWithStateInPandas(processor, OUTPUT_SCHEMA, "append", mode, initialState=init)
-        writer = released.writeStream.foreachBatch(JoinOutput(f"{self.root}/out"))
+        return grouped.transformWithStateInPandas(processor, OUTPUT_SCHEMA, "append", mode, init, event_time)
+
+    def join(self, initial_state: DataFrame | None = None, wait: bool = True, continuous: bool = False):
+        """Run the join stage over everything the ingest stage has committed."""
+        writer = self.released(initial_state).writeStream.foreachBatch(JoinOutput(f"{self.root}/out"))
         q = self._run(writer, "join", trigger_once=not continuous)
         if wait and not continuous:
             q.awaitTermination()
         return q
 
+    def count_by_hour(self) -> None:
+        """Count enriched records by hour of release, over everything the ingest
+        stage has committed; an hour is written once, when it is complete."""
+        writer = enriched_by_hour(self.released()).writeStream.foreachBatch(CountOutput(f"{self.root}/hourly"))
+        self._run(writer, "hourly").awaitTermination()
+
     def drain(self, initial_state: DataFrame | None = None) -> None:
-        """End of input: commit a control record far in event time, then let
-        the join stage release every buffer and expire every key."""
+        """End of input: let the join stage release every buffer and expire every key."""
+        self.end_input()
+        # One run reads the marker and moves the watermark; timers fire in the
+        # run's following no-data batch.
+        self.join(initial_state)
+        self.join(initial_state)
+
+    def end_input(self) -> None:
+        """Commit a control record that lies beyond every deadline and expiry."""
         commits = BatchCommits(self.spark, self.root)
         marker = self.spark.createDataFrame(
             [(None, CONTROL_DRAIN, 0, 1, None, None, None, None, None, None, None)], KEYED_SCHEMA
@@ -165,10 +206,6 @@ class LiveJob:
         for table in self.keyed_tables:
             commits.write(_DRAIN_BATCH, table, marker)
         commits.commit(_DRAIN_BATCH, {})
-        # One run reads the marker and moves the watermark; timers fire in the
-        # run's following no-data batch.
-        self.join(initial_state)
-        self.join(initial_state)
 
     def progress_us(self) -> int | None:
         """Greatest arrival (microseconds) the ingest stage has committed."""
@@ -198,6 +235,9 @@ class LiveJob:
         cols = T.StructType([OUTPUT_SCHEMA[c] for c in ALERT_COLUMNS])
         return self._committed(f"{self.root}/out", "alerts", cols)
 
+    def hourly_counts(self) -> DataFrame:
+        return self._committed(f"{self.root}/hourly", "hours", "hour timestamp, records bigint, ids bigint")
+
     def quarantine(self) -> DataFrame:
         from keystamp.sources.tables import FEED_SCHEMA
         from pyspark.sql import types as T
