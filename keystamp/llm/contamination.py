@@ -6,7 +6,8 @@ its original.  Seeds of documents are joined with those of the benchmark, and
 around each hit the two word sequences are laid side by side: an overlap counts
 when its best stretch, where a match earns 1 and a substitution costs 4, has
 ``LEAST_WORDS`` matching words, or four fifths of a shorter item.  Such a
-stretch agrees in at least four of five words.
+stretch agrees in at least four of five words.  An overlap also counts when four
+fifths of the whole item match, wherever the replaced words stand.
 
 Words are runs of letters and digits in lower case.  Items shorter than the
 shortest mask are too common to be told from ordinary text and are left out.
@@ -29,7 +30,7 @@ from keystamp.session import new_work_dir, ship_package
 MASKS = ("110110101", "111001011", "10110111")
 LEAST_WORDS = 13
 SIMILARITY = 0.8
-CONTEXT = 64
+CONTEXT = 64  # words kept on either side of a seed, more where an item is longer
 FILTER_BITS = 22  # of places in the seed filter that every task gets: 4 MB whatever the benchmark's size
 FILTER_SHIFTS = (0, 21, 42)  # a seed's three places in the filter
 
@@ -77,9 +78,9 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def seed_regions(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Stretches of documents around seeds that pass the filter ``wanted``:
-    (doc_id, text_key, origin: number of the first word, words, seeds)."""
+def seed_regions(docs: DataFrame, wanted: np.ndarray, context: int = CONTEXT) -> DataFrame:
+    """Stretches of documents, ``context`` words around seeds that pass the filter
+    ``wanted``: (doc_id, text_key, origin: number of the first word, words, seeds)."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(wanted)
@@ -99,11 +100,11 @@ def seed_regions(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                 if not len(places):
                     continue
                 rows = np.searchsorted(w.first, places, "right") - 1
-                new = np.flatnonzero((np.diff(places) > CONTEXT) | (np.diff(rows) > 0)) + 1
+                new = np.flatnonzero((np.diff(places) > context) | (np.diff(rows) > 0)) + 1
                 for a, b in zip(np.append(0, new), np.append(new, len(places))):
                     row = rows[a]
-                    start = max(w.first[row], places[a] - CONTEXT)
-                    stop = min(w.first[row + 1], places[b - 1] + CONTEXT)
+                    start = max(w.first[row], places[a] - context)
+                    stop = min(w.first[row + 1], places[b - 1] + context)
                     pairs = pa.StructArray.from_arrays(
                         [_longs(found[a:b]), pa.array((places[a:b] - start).astype(np.int32))], names=["seed", "place"]
                     )
@@ -124,14 +125,24 @@ def seed_regions(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     )
 
 
+def least_matches(size: int) -> int:
+    """Matching words that a stretch needs for an item of ``size`` words."""
+    return min(LEAST_WORDS, int(np.ceil(SIMILARITY * size)))
+
+
 def best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Best stretch when the item starts at word ``shift``: (matches, start, end) in ``words``."""
+    """Best stretch when the item starts at word ``shift``: (matches, start, end) in
+    ``words``.  Where it is too short, but enough of the whole item matches, the
+    stretch from the first match to the last."""
     low, high = max(0, shift), min(len(words), shift + len(item))
     same = words[low:high] == item[low - shift : high - shift]
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
     lowest = np.minimum.accumulate(total)
     stop = int(np.argmax(total - lowest))
     start = int(np.argmin(total[: stop + 1]))
+    if same[start:stop].sum() < least_matches(len(item)) and same.sum() >= SIMILARITY * len(item):
+        at = np.flatnonzero(same)
+        start, stop = int(at[0]), int(at[-1]) + 1
     return int(same[start:stop].sum()), low + start, low + stop
 
 
@@ -150,7 +161,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     taken = item_seeds.select(places.alias("place")).distinct().toPandas()["place"]
     wanted = np.zeros(size, bool)
     wanted[taken.to_numpy(np.int64)] = True
-    seed_regions(docs, wanted).write.parquet(f"{work}/regions")
+    # A region must hold all of an item around any of its seeds.
+    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
+    seed_regions(docs, wanted, max(CONTEXT, longest)).write.parquet(f"{work}/regions")
     regions = spark.read.parquet(f"{work}/regions")
     region = ["doc_id", "text_key", "origin"]
     pairs = (
@@ -165,8 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             found = [best_overlap(w, i, s) for w, i, s in zip(rows["words"], rows["item"], rows["shift"])]
             rows = rows.assign(size=rows["item"].map(len))
             rows[["n_words", "start", "stop"]] = np.array(found, np.int64).reshape(-1, 3)
-            least = np.minimum(LEAST_WORDS, np.ceil(SIMILARITY * rows["size"]))
-            rows = rows[rows["n_words"] >= least]
+            rows = rows[rows["n_words"] >= rows["size"].map(least_matches)]
             yield pd.DataFrame(
                 {
                     "doc_id": rows["doc_id"].astype("Int64"),

@@ -194,6 +194,18 @@ def test_benchmark_leaks(spark, docs, none):
     assert clean.columns == docs.columns and clean.count() == len(TEXTS)
 
 
+def test_leaks_of_items_with_replaced_words(spark):
+    short, long = prose(30, 14).split(), prose(31, 150).split()
+    replaced = lambda words, at: " ".join("other" if i in at else w for i, w in enumerate(words))
+    around = lambda text: f"{prose(32, 90)} {text} {prose(33, 90)}"
+    texts = [replaced(short, {3}), replaced(short, {3, 10}), replaced(short, {3, 7, 10}), replaced(long, set(range(4, 150, 5)))]
+    # The last one shares a seed with its item at the start only.
+    rows = spark.createDataFrame([(i, around(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.n_words, r.first_word, r.last_word) for r in contamination.find_leaks(rows, items).collect()}
+    assert got == {(0, 1): (13, 90, 103), (1, 1): (12, 90, 103), (3, 2): (120, 90, 238)}
+
+
 def test_token_files(spark, docs, none, workdir):
     from tokenizers import Tokenizer
 
