@@ -180,6 +180,16 @@ def test_repeated_lines(docs, none):
     assert repeated_lines.removed_spans(none).count() == 0
 
 
+def test_repeated_lines_of_short_sentences(spark):
+    line = "Read this first. Then go on. It is short. Good luck!"
+    long = "This sentence alone has more than eight words in it."
+    texts = {1: f"{line}\nOne.", 2: f"Two.\n{line}\n{line} \nEnd", 3: f"{long} {line}", 4: f"{long} {line}\nx", 5: f"Five. {long} So."}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.text, [tuple(k) for k in r.kept]) for r in repeated_lines.without_repeats(rows).collect()}
+    assert {i: t for i, (t, _) in got.items()} == {1: texts[1], 2: "Two.\n\n \nEnd", 3: texts[3], 4: "\nx", 5: "Five. So."}
+    assert all("".join(texts[i][a:b] for a, b in kept) == t for i, (t, kept) in got.items())
+
+
 def test_benchmark_leaks(spark, docs, none):
     item = prose(20, 40).split()
     changed = " ".join("XX" if i % 9 == 8 else w for i, w in enumerate(item)).upper()
