@@ -137,7 +137,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[toxicity.Classif
     """A trained classifier and the threshold for the row's language, as a column."""
     fold = label_fold(F.col("doc_id"))
     model = toxicity.fit(docs, labels.where(fold > 1))
-    cuts, common = toxicity.language_thresholds(docs, labels.where(fold == 1), model)
+    cuts, common = toxicity.language_thresholds(docs.where(fold == 1), labels.where(fold == 1), model)
     cut = F.lit(common)
     for lang, value in cuts.items():
         cut = F.when(F.col("lang") == lang, value).otherwise(cut)

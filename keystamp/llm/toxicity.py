@@ -11,9 +11,9 @@ The tables thus start from the log-odds of their rows in toxic and clean texts.
 Training takes at most ``TOXIC_ROWS`` and ``CLEAN_ROWS`` labelled rows, chosen
 by a hash of their id.  Scoring reads every text from start to end.  A score
 depends on the text alone.  Languages differ in how well their scores part the
-classes, so :func:`language_thresholds` sets a cut for each language on rows
-that training has not seen; a language with few labelled rows gets the common
-one.
+classes, so :func:`language_thresholds` sets a cut for each language on all
+labelled rows that training has not seen; a language with few toxic ones gets
+the common cut.
 
 Null and empty texts are scored like a text without words.
 """
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,6 @@ from keystamp.session import ship_package
 
 TOXIC_ROWS = 6000
 CLEAN_ROWS = 12000
-CALIBRATION_ROWS = 6000
 TABLE_BITS = 17
 HALF = 4  # dimensions from each table
 WIDTHS = (1, 2, 3)
@@ -43,6 +43,7 @@ EPOCHS = 4
 BATCH = 64
 RATE = 0.01
 LEAST_TEXTS = 5  # with a word, before its log-odds count
+BINS = 100  # of scores, for each unit of log-odds
 LEAST_TOXIC = 20  # labelled rows of a language, before it gets its own cut
 
 
@@ -201,23 +202,28 @@ def score_texts(docs: DataFrame, model: Classifier) -> DataFrame:
     return docs.withColumn("text", F.lower("text")).mapInArrow(score, schema)
 
 
-def best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the best F1, halfway between the scores on either side."""
-    order = np.argsort(-scores, kind="stable")
-    s, hits = scores[order], np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(s) + 1) + toxic.sum())
-    f1[:-1][s[:-1] == s[1:]] = -1  # no cut parts equal scores
-    k = int(np.argmax(f1))
-    return float((s[k] + (s[k + 1] if k + 1 < len(s) else 0)) / 2)
+def best_cut(bins: pd.DataFrame) -> float:
+    """The cut between score bins with the best F1, halfway between the scores on
+    either side.  ``bins`` (bin, n, n_toxic, low, high), a bin may have several rows."""
+    bins = bins.groupby("bin").agg({"n": "sum", "n_toxic": "sum", "low": "min", "high": "max"}).sort_index(ascending=False)
+    hits = bins["n_toxic"].cumsum().to_numpy()
+    k = int(np.argmax(2 * hits / (bins["n"].cumsum().to_numpy() + hits[-1])))
+    return float((bins["low"].iloc[k] + (bins["high"].iloc[k + 1] if k + 1 < len(bins) else 0)) / 2)
 
 
 def language_thresholds(docs: DataFrame, labels: DataFrame, model: Classifier) -> tuple[dict[str, float], float]:
-    """Cuts by language and the common one, from at most CALIBRATION_ROWS rows of
-    each class.  ``docs`` (doc_id, text, lang); use rows that training left out."""
+    """Cuts by language and the common one, from all rows with a label.  ``docs``
+    (doc_id, text, lang) are all scored; use rows that training left out."""
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
-    chosen = _sample(labels, 1, CALIBRATION_ROWS).union(_sample(labels, 0, CALIBRATION_ROWS))
-    rows = score_texts(docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id"), model).toPandas()
-    if not rows["toxic"].any():
+    # Scored before the join, so that no text is shuffled.
+    rows = score_texts(docs.select("doc_id", "text", "lang"), model).join(labels, "doc_id")
+    odds = F.ln("score") - F.ln(F.greatest(1 - F.col("score"), F.lit(1e-15)))
+    # Some thousand bins for each language, however many rows there are.
+    bins = (
+        rows.groupBy("lang", F.floor(BINS * odds).alias("bin"))
+        .agg(F.count("*").alias("n"), F.sum("toxic").cast("long").alias("n_toxic"), F.min("score").alias("low"), F.max("score").alias("high"))
+        .toPandas()
+    )
+    if not bins["n_toxic"].any():
         return {}, 0.5
-    cut = lambda r: best_cut(r["score"].to_numpy(), r["toxic"].to_numpy(np.int64))
-    return {lang: cut(r) for lang, r in rows.groupby("lang") if r["toxic"].sum() >= LEAST_TOXIC}, cut(rows)
+    return {lang: best_cut(b) for lang, b in bins.groupby("lang") if b["n_toxic"].sum() >= LEAST_TOXIC}, best_cut(bins)

@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -274,6 +275,26 @@ def test_toxicity_learns_marked_words(spark):
     ).digest()
 
 
+def test_thresholds_count_every_labelled_row(spark, monkeypatch):
+    # Scores are given: 100 toxic rows, and 20,000 clean ones of which 200 score higher than half of the toxic.
+    rows = [(i, 0.9 if i % 2 else 0.6, 1) for i in range(100)] + [(i, 0.7 if i % 100 == 0 else 0.1, 0) for i in range(100, 20_100)]
+    texts = spark.createDataFrame([(i, str(s), "en" if i % 3 else None) for i, s, _ in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "score_texts", lambda docs, model: docs.select("doc_id", "lang", F.col("text").cast("double").alias("score")))
+    cuts, common = toxicity.language_thresholds(texts, labels, None)
+    assert cuts == {"en": pytest.approx(0.8)} and common == pytest.approx(0.8)
+
+
+def test_thresholds_equal_those_of_sorted_scores():
+    r = np.random.default_rng(3)
+    toxic = r.random(3000) < 0.1
+    scores = 1 / (1 + np.exp(-np.round(r.normal(np.where(toxic, 1, -2), 1), 1) - 0.005))
+    bins = np.floor(toxicity.BINS * np.log(scores / (1 - scores)))
+    cut = toxicity.best_cut(pd.DataFrame({"bin": bins, "n": 1, "n_toxic": toxic.astype(int), "low": scores, "high": scores}))
+    f1 = lambda c: 2 * (toxic & (scores >= c)).sum() / ((scores >= c).sum() + toxic.sum())
+    assert f1(cut) == max(f1(c) for c in scores)
+
+
 def test_word_count_matches_its_pattern(docs):
     got = docs.select("text", mixing.word_count(F.col("text")).alias("n")).collect()
     assert all(r.n == len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in got)
