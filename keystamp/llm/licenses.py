@@ -2,7 +2,8 @@
 
 A text becomes a line of words: A-Z lower-cased, everything else in ASCII but
 letters and digits turned into gaps.  Rules are patterns over such lines.  A
-rule is tried only on texts that hold its keyword.  Detections that lie inside
+rule is tried only on texts that hold its keyword, alone or with a version
+attached ("gplv3").  Detections that lie inside
 one of the same or a higher priority are dropped, so "released under the mit
 license" leaves one detection and not three.
 
@@ -24,7 +25,8 @@ PHRASES = {
 
 # Label, keyword, and the licence's names as patterns over words.
 LICENSES = (
-    ("mit", "mit", "(?:mit|expat)(?: x11)?"),
+    ("mit", "mit", "mit(?: x11)?"),
+    ("mit", "expat", "expat(?: x11)?"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("gpl-2", "gpl", "(?:gnu )?gpl ?v?2(?: 0)?"),
@@ -33,6 +35,9 @@ LICENSES = (
     ("gpl-3", "gnu", "gnu general public license(?: as published by the free software foundation)?(?: either)? v(?:ersion )?3"),
     ("lgpl-2.1", "lesser", "gnu lesser general public license(?: version)? 2 1"),
     ("lgpl-3", "lesser", "gnu lesser general public license(?: version)? 3"),
+    ("lgpl-2", "lgpl", "(?:gnu )?lgpl ?v?2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl ?v?2 1"),
+    ("lgpl-3", "lgpl", "(?:gnu )?lgpl ?v?3(?: 0)?"),
     ("agpl-3", "affero", "gnu affero general public license(?: version)?(?: 3)?"),
     ("agpl-3", "agpl", "agpl ?v?3?(?: 0)?"),
     ("fdl", "documentation", "gnu free documentation license"),
@@ -42,8 +47,12 @@ LICENSES = (
     ("bsd-0", "0bsd", "0bsd"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: v| version)? ?1 1"),
     ("mpl-2", "mozilla", "mozilla public license(?: v| version)? ?2(?: 0)?"),
+    ("mpl-1.1", "mpl", "mpl ?v?1 1"),
+    ("mpl-2", "mpl", "mpl ?v?2(?: 0)?"),
     ("epl-1", "eclipse", "eclipse public license(?: v| version)? ?1(?: 0)?"),
     ("epl-2", "eclipse", "eclipse public license(?: v| version)? ?2(?: 0)?"),
+    ("epl-1", "epl", "epl ?v?1(?: 0)?"),
+    ("epl-2", "epl", "epl ?v?2(?: 0)?"),
     ("cddl-1", "distribution", "common development and distribution license"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
@@ -137,8 +146,9 @@ def signature_labels(lines: DataFrame) -> DataFrame:
     """``lines`` (id, text_key, line) -> (id, text_key, found, score) of the
     lines with detections: labels that stand, and the best confidence."""
     rules = signature_rules(lines.sparkSession)
-    keywords = sorted({k for _, k, _ in LICENSES})
-    gate = _whole_words("|".join(keywords))
+    # A version may be attached to a keyword.  In this order "cc0" comes before "cc".
+    keywords = sorted({k for _, k, _ in LICENSES}, reverse=True)
+    gate = f"(?<= )(?:{'|'.join(keywords)})(?=v?[0-9]* )"
     mention = _whole_words("licen[sc]e[ds]?|spdx|under|subject")
     tried = (
         lines.where(F.col("line").rlike(mention) & F.col("line").rlike(gate))

@@ -91,6 +91,23 @@ def test_licenses(spark, docs, none):
     assert licenses.detect_licenses(none.withColumnRenamed("doc_id", "id")).count() == 0
 
 
+def test_licenses_with_attached_versions(spark):
+    texts = {
+        "licensed under GPLv3": ["gpl-3"],
+        "released under the GPLv2 license": ["gpl-2"],
+        "Available under AGPLv3.": ["agpl-3"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl-2.1"],
+        "SPDX-License-Identifier: MPL-2.0": ["mpl-2"],
+        "SPDX-License-Identifier: EPL-2.0": ["epl-2"],
+        "SPDX-License-Identifier: CC0-1.0": ["cc0-1"],
+        "under the Expat license": ["mit"],
+        "under the mitigation license": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: r.labels for r in licenses.detect_licenses(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_mix_meets_every_target(spark):
     r = random.Random(3)
     rows = [(i, r.choice(["a", "a", "a", "b", "c", None]), r.choice([0, 1, 5, 40, 9000])) for i in range(400)] + [(None, "a", 7)] * 50
