@@ -9,9 +9,12 @@ of the coordinates, sometimes two (so that a pair at the threshold keeps one
 common child on average), and a document goes to the child of its minhash
 there.  Nodes with one document end.  Small nodes, and larger ones whose
 documents mostly stay together and so are alike throughout, are compared
-exhaustively on the full sets.  Independent trees repeat this; a pair at the
-threshold that no larger node hides is missed by all of them with probability
-(1 - 0.85) ** TREES, below one in a million.
+exhaustively on the full sets.  Independent trees repeat this.
+
+Nodes that stay large hold documents with a long common part.  Their members
+are first linked through a few of them, and then every pair that is not linked
+yet is found by an exact join: two sets as similar as the threshold share one
+of their rarest shingles.
 
 Equal sets are one class from the start, and a node's comparison returns links
 to the smallest member of each linked group instead of all pairs.
@@ -46,6 +49,7 @@ SMALL = 200
 LARGE = 4000
 DEPTH = 24
 NO_ID = 2**62
+COUNT_BITS = 22  # of places in which shingles are counted, to tell rare ones: 16 MB however many there are
 
 
 def shingle_sets(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +135,8 @@ def _branches() -> Column:
 
 def candidate_nodes(classes: DataFrame, work: str) -> DataFrame:
     """Branch ``classes`` (vertex, mins) until every node can be compared:
-    (node, vertex), each distinct group of documents once."""
+    (node, vertex, crowded), each distinct group of documents once.  Nodes that
+    stay large are ``crowded``: their comparison does not meet all pairs."""
     spark = classes.sparkSession
     roots = F.explode(F.array(*[_child(F.lit(-1 - t).cast("long"), F.lit(t)) for t in range(TREES)]))
     rows = classes.select("vertex", roots.alias("node"), F.lit(None).cast("long").alias("above"))
@@ -163,8 +168,8 @@ def candidate_nodes(classes: DataFrame, work: str) -> DataFrame:
         found = found.union(more)
     # Trees often end in the same group; its members tell it apart.
     found = found.select(F.xxhash64("members", "n").alias("node"), "vertex", "n").distinct()
-    # Nodes that stay large to the end hold nearly equal sets.  They are compared
-    # in blocks, each with the node's smallest members, to which the others link.
+    # Nodes that stay large to the end are compared in blocks, each with the node's
+    # smallest member, which links near copies; crowded_links finds what is left.
     blocks = F.ceil(F.col("n") / LARGE)
     pivot = F.col("vertex") == F.col("pivot")
     pivots = found.where(F.col("n") > LARGE).groupBy("node").agg(F.min("vertex").alias("pivot"))
@@ -174,7 +179,7 @@ def candidate_nodes(classes: DataFrame, work: str) -> DataFrame:
             F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("vertex"), blocks)))
         ),
     )
-    return split.select(F.xxhash64("node", "block").alias("node"), "vertex")
+    return split.select(F.xxhash64("node", "block").alias("node"), "vertex", (F.col("n") > LARGE).alias("crowded"))
 
 
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
@@ -220,6 +225,97 @@ def confirmed_links(texts: DataFrame) -> DataFrame:
     return texts.groupBy("node").applyInPandas(compare, "a long, b long")
 
 
+def _size_class(size: int) -> tuple[int, int]:
+    """The smallest size in the class of ``size``, and in the next class."""
+    width = 1 << max(0, size.bit_length() - 6)
+    return size // width * width, size // width * width + width
+
+
+def _prefix(size: int, other: int) -> int:
+    """How many of its rarest shingles a set must show to share one with any
+    similar set of at least ``other`` shingles."""
+    return size + -SIMILAR * (size + other) // (100 + SIMILAR) + 1
+
+
+def rare_shingles(sets: DataFrame, counts: np.ndarray) -> DataFrame:
+    """``sets`` (vertex, team, shingles) -> (vertex, team, size, shingle, place,
+    mine, other): each set's rarest shingles by ``counts``.
+
+    A shingle of many sets is listed once for each class of sizes (``other``) that
+    a similar set can have, and only where sets of these sizes need it."""
+    ship_package(sets.sparkSession)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    names = ["vertex", "team", "size", "shingle", "place", "mine", "other"]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value
+        for batch in batches:
+            for vertex, team, shingles in zip(batch.column("vertex").to_pylist(), batch.column("team").to_pylist(), batch.column("shingles")):
+                own = np.asarray(shingles.values)
+                often = counts[own & (len(counts) - 1)]
+                size, least = len(own), -(-SIMILAR * len(own) // 100)
+                order = np.lexsort((own, often))[: _prefix(size, least)]
+                own, often = own[order], often[order]
+                at = np.flatnonzero(often <= SMALL)
+                places, classes = [at], [np.full(len(at), -1)]
+                other = _size_class(least)[0]
+                while len(at) < len(own) and other <= 100 * size // SIMILAR:
+                    at_other = np.arange(len(at), min(len(own), _prefix(size, max(other, least))))
+                    places.append(at_other)
+                    classes.append(np.full(len(at_other), other))
+                    other = _size_class(other)[1]
+                place, other = np.concatenate(places), np.concatenate(classes)
+                mine = np.where(other < 0, -1, _size_class(size)[0])
+                same = [np.full(len(place), x, np.int64) for x in (vertex, team, size)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*same, own[place], place, mine, other)], names=names)
+
+    return sets.mapInArrow(pick, ", ".join(f"{n} long" for n in names))
+
+
+def crowded_links(texts: DataFrame, work: str) -> DataFrame:
+    """All pairs of similar documents in different teams: (a, b) with b < a.
+    ``texts`` (vertex, team, text); documents of a team are linked already."""
+    spark = texts.sparkSession
+    ship_package(spark)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for whole in batches:
+            for low, high in slices(whole.column("text")):
+                batch = whole.slice(low, high - low)
+                sets, first = shingle_sets(hasher, batch.column("text"))
+                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(sets.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("vertex"), batch.column("team"), lists], names=["vertex", "team", "shingles"])
+
+    texts.select("vertex", "team", "text").mapInArrow(read, "vertex long, team long, shingles array<long>").write.parquet(f"{work}/sets")
+    sets = spark.read.parquet(f"{work}/sets")
+    # At most 2 ** COUNT_BITS rows.  Shingles that share a place only change the order, which may be any.
+    place = F.col("shingle").bitwiseAND(F.lit((1 << COUNT_BITS) - 1))
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(place.alias("place")).count().toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int32)
+    counts[counted["place"]] = np.minimum(counted["count"], 2**31 - 1)
+    rare_shingles(sets, counts).write.parquet(f"{work}/rare")
+    rare = spark.read.parquet(f"{work}/rare").withColumns({"low": F.least("mine", "other"), "high": F.greatest("mine", "other")})
+    key = ["shingle", "low", "high"]
+    # One side leaves out each shingle's largest team, so near copies do not meet each other.
+    teams = rare.groupBy(*key, "team").count().groupBy(*key).agg(F.max_by("team", "count").alias("largest"), F.count("*").alias("n"))
+    teams.where("n > 1").drop("n").write.parquet(f"{work}/teams")
+    left = rare.join(spark.read.parquet(f"{work}/teams"), key).where("team != largest")
+    pairs = (
+        left.alias("l")
+        .join(rare.alias("r"), F.expr("l.shingle = r.shingle and l.mine = r.other and l.other = r.mine"))
+        .where("l.team != r.team")
+        # What can still be shared from here on.
+        .where(f"{100 + SIMILAR} * least(l.size - l.place, r.size - r.place) >= {SIMILAR} * (l.size + r.size)")
+        .select(F.greatest("l.vertex", "r.vertex").alias("a"), F.least("l.vertex", "r.vertex").alias("b"))
+        .distinct()
+    )
+    of = lambda name: sets.select(F.col("vertex").alias(name), F.col("shingles").alias(f"of_{name}"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    similar = (100 + SIMILAR) * common >= SIMILAR * (F.size("of_a") + F.size("of_b"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) -> (doc_id, vertex, text_key, n_shingles, component_id,
     kept); ``vertex`` is the id, or a stand-in for rows without one."""
@@ -235,19 +331,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = spark.read.parquet(f"{work}/classes")
     candidate_nodes(classes.select("vertex", "mins"), work).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
-    wanted = nodes.groupBy("vertex").agg(F.collect_list("node").alias("nodes")).join(classes.select("vertex", "text_key"), "vertex")
-    texts = (
-        docs.select(vertex_of("doc_id", "text").alias("vertex"), F.xxhash64("text").alias("text_key"), "text")
-        # The wanted rows grow with the corpus and must not be broadcast.
-        .join(wanted.hint("merge"), ["vertex", "text_key"])
-        .dropDuplicates(["vertex", "text_key"])
-        .select(F.explode("nodes").alias("node"), "vertex", "text")
-    )
-    links = confirmed_links(texts)
+
+    def with_texts(vertices: DataFrame) -> DataFrame:
+        wanted = vertices.join(classes.select("vertex", "text_key"), "vertex")
+        return (
+            docs.select(vertex_of("doc_id", "text").alias("vertex"), F.xxhash64("text").alias("text_key"), "text")
+            # The wanted rows grow with the corpus and must not be broadcast.
+            .join(wanted.hint("merge"), ["vertex", "text_key"])
+            .dropDuplicates(["vertex", "text_key"])
+        )
+
+    texts = with_texts(nodes.groupBy("vertex").agg(F.collect_list("node").alias("nodes")))
+    links = confirmed_links(texts.select(F.explode("nodes").alias("node"), "vertex", "text"))
     # Rows that share an id, or a set, are linked without comparison.
     same = signed.where("set_key is not null").join(classes.select("set_key", F.col("vertex").alias("of")), "set_key")
     groups = components(links.union(same.where("vertex != of").select("vertex", "of").distinct()))
     component = F.coalesce("component", "vertex")
+    crowd = nodes.where("crowded").select("vertex").distinct()
+    if not crowd.isEmpty():
+        teams = crowd.join(groups.withColumnRenamed("node", "vertex"), "vertex", "left").select("vertex", component.alias("team"))
+        groups = components(crowded_links(with_texts(teams), work).union(groups))
     return (
         signed.select("doc_id", "text_key", "n_shingles", "vertex")
         .join(groups.withColumnRenamed("node", "vertex"), "vertex", "left")

@@ -145,6 +145,28 @@ def test_large_nodes_are_branched(docs, monkeypatch, spark):
     assert {r.component_id for r in got.collect()} == {1}
 
 
+def test_pairs_in_crowds_with_a_common_part(spark, monkeypatch):
+    for name, value in (("SMALL", 4), ("LARGE", 8), ("DEPTH", 1)):
+        monkeypatch.setattr(near_duplicates, name, value)
+    common, texts = prose(40, 180), []
+    for i in range(40):
+        own = prose(100 + i, 36 + i % 13).split()
+        texts.append(own)
+        if i % 3 == 0:
+            texts.append([*own[:15], "other", *own[16 : len(own) - i % 4]])
+    texts += [prose(200 + i, 1 + i % 3).split() for i in range(14)]
+    random.Random(12).shuffle(texts)
+    texts = [f"{common} {' '.join(own)}" for own in texts]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    want = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            want = [want[a] if x == want[b] else x for x in want] if want[a] < want[b] else [want[b] if x == want[a] else x for x in want]
+    assert len(set(want)) == 41
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want))
+
+
 def test_components(spark):
     r = random.Random(4)
     links = [(r.randrange(300), r.randrange(300)) for _ in range(220)] + [(500 + i, 501 + i) for i in range(30)]
