@@ -14,6 +14,7 @@ from keystamp.llm import (
     near_duplicates,
     repeated_lines,
     repeated_substrings,
+    resampling,
     secrets,
     token_files,
     top_products,
@@ -25,6 +26,8 @@ from keystamp.sources import table_path
 
 END_ID = 2
 BEST = 20
+DRAWN = 5  # per cent
+LEAST_WORDS = 20  # of documents that can be drawn
 
 
 def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -155,3 +158,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         (F.col("score") >= cut).alias("flagged"),
     )
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's resemblance to the benchmark, with the rank of those drawn by it."""
+    docs, target = (read(spark, folder, name) for name in ("documents", "benchmark"))
+    found = resampling.resample(docs.select("doc_id", "text"), target.select("text"), DRAWN, LEAST_WORDS)
+    return found.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"), "n_words")
