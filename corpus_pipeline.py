@@ -2,7 +2,11 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame that is written
 as Parquet and read again as the next stage's ``docs``.  All but the last
-return rows with the columns of ``docs``.
+return rows with the columns of ``docs``, whatever other columns those have.
+
+A null or empty text is clean, is no duplicate and no leak, and becomes the end
+id alone.  Rows that share an id and a text leave as one at the second stage.
+Empty tables pass through all stages.
 """
 
 from __future__ import annotations
@@ -18,8 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents whose toxicity reaches the cut of their language."""
     texts = docs.select("doc_id", "text", "lang")
     model, cut = queries.toxicity_model(texts, queries.read(spark, folder, "labels"))
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return toxicity.score_texts(rows, model).where(F.col("score") < cut).select("row.*")
+    return docs.where(toxicity.toxicity(F.col("text"), model) < cut)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +47,6 @@ class PieceEncoder:
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r" (?:\s|$)", *map(re.escape, special)]))
@@ -54,9 +54,6 @@ class PieceEncoder:
         self.marks = {m: self._ids(m).tobytes() for m in ".,;:!?"}
         self.known: dict[str, bytes] = {}  # by word, with the space before it
 
-    def __reduce__(self):
-        return PieceEncoder, (self.vocabulary,)
-
     def _ids(self, text: str) -> np.ndarray:
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, "<u4")
@@ -91,6 +88,14 @@ class PieceEncoder:
         ]
 
 
+def encoder_of(vocabulary: Broadcast) -> PieceEncoder:
+    """The encoder of a broadcast vocabulary.  A worker process keeps the broadcast
+    from task to task, and with it the encoder and the words it knows."""
+    if not hasattr(vocabulary, "encoder"):
+        vocabulary.encoder = PieceEncoder(vocabulary.value)
+    return vocabulary.encoder
+
+
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     """Encode ``docs`` (doc_id, text) and write them to ``path``.
 
@@ -99,8 +104,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     """
     spark = docs.sparkSession
     ship_package(spark)
-    # A worker process keeps the encoder, and the words it knows, from task to task.
-    shared = spark.sparkContext.broadcast(PieceEncoder(vocabulary))
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
@@ -108,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = shared.value, np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_of(shared), np.array([end_id], "<u4").tobytes()
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             # A few rows at a time bounds memory when texts are long.

@@ -8,14 +8,17 @@ logistic output.  A text's length therefore does not dilute what it says.
 Max pooling trains only the words that win, which at first are arbitrary ones.
 The tables thus start from the log-odds of their rows in toxic and clean texts.
 
-Training takes at most ``TOXIC_ROWS`` and ``CLEAN_ROWS`` labelled rows, chosen
-by a hash of their id.  Scoring reads every text from start to end.  A score
+Training takes at most ``TOXIC_ROWS`` and ``CLEAN_ROWS`` labelled rows, and
+``CHARACTERS`` of each class, chosen by a hash of their id.  Scoring reads every text from start to end.  A score
 depends on the text alone.  Languages differ in how well their scores part the
 classes, so :func:`language_thresholds` sets a cut for each language on all
 labelled rows that training has not seen; a language with few toxic ones gets
 the common cut.
 
-Null and empty texts are scored like a text without words.
+Null and empty texts are scored like a text without words.  Rows that share an
+id are scored, and learned from, one by one.  Labels without a document count
+for the share of toxic texts only; if no document has a label every text scores
+that share, and nearly 0 without any label.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +38,7 @@ from keystamp.session import ship_package
 
 TOXIC_ROWS = 6000
 CLEAN_ROWS = 12000
+CHARACTERS = 40_000_000
 TABLE_BITS = 17
 HALF = 4  # dimensions from each table
 WIDTHS = (1, 2, 3)
@@ -44,6 +48,7 @@ BATCH = 64
 RATE = 0.01
 LEAST_TEXTS = 5  # with a word, before its log-odds count
 BINS = 100  # of scores, for each unit of log-odds
+SLICE = 1 << 18  # bytes of text that are scored together
 LEAST_TOXIC = 20  # labelled rows of a language, before it gets its own cut
 
 
@@ -53,7 +58,7 @@ def word_rows(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     gap = max(WIDTHS) - 1
     starts = first[:-1] + gap * np.arange(len(first) - 1)
     place = np.arange(len(hashes)) + gap * (np.repeat(np.arange(len(first) - 1), np.diff(first)))
-    rows = np.zeros((2, len(hashes) + gap * (len(first) - 1)), np.int64)
+    rows = np.zeros((2, len(hashes) + gap * (len(first) - 1)), np.int32)
     size = np.uint64((1 << TABLE_BITS) - 1)
     rows[0, place] = (hashes & size) % size + np.uint64(1)
     rows[1, place] = ((hashes >> np.uint64(32)) & size) % size + np.uint64(1)
@@ -106,6 +111,11 @@ def _start(texts: list[np.ndarray], toxic: np.ndarray) -> Classifier:
 def train(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) -> Classifier:
     """Fit on word hashes of each text and its label (0 or 1).  ``toxic_share`` is
     the class's share among all labelled rows, which the sample may not keep."""
+    toxic_share = np.clip(toxic_share, 1e-3, 1 - 1e-3)
+    if not len(texts):
+        model = _start([], toxic)
+        model.weights[:] = [*[0] * (len(model.weights) - 1), np.log(toxic_share / (1 - toxic_share))]
+        return model
     laid = [word_rows(t, np.array([0, len(t)]))[0] for t in texts]
     model = _start(laid, toxic)
     dense = [*model.filters, model.bias, model.weights]
@@ -143,7 +153,6 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) -> Cla
                 v += 0.001 * (g * g - v)
                 p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     sampled = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
-    toxic_share = np.clip(toxic_share, 1e-3, 1 - 1e-3)
     model.weights[-1] += np.log(toxic_share / (1 - toxic_share)) - np.log(sampled / (1 - sampled))
     return model
 
@@ -166,40 +175,44 @@ def _hashed_words(docs: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, toxic: int, most: int) -> DataFrame:
-    return rows.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    """Rows (doc_id, toxic, size) of one class in the order of a hash, up to both bounds."""
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("size")]
+    first = rows.where(F.col("toxic") == toxic).orderBy(*order).limit(most)
+    # One window over at most ``most`` rows.
+    total = F.sum("size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return first.withColumn("total", total).where(F.col("total") <= CHARACTERS).select("doc_id", "toxic").distinct()
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic)."""
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     share = labels.agg(F.avg("toxic")).first()[0]
-    if share is None:
-        raise ValueError("no labelled rows to learn from")
-    chosen = _sample(labels, 1, TOXIC_ROWS).union(_sample(labels, 0, CLEAN_ROWS))
+    sized = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size")).join(labels, "doc_id")
+    chosen = _sample(sized, 1, TOXIC_ROWS).union(_sample(sized, 0, CLEAN_ROWS))
     # At most TOXIC_ROWS + CLEAN_ROWS ids.
     rows = _hashed_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).orderBy("doc_id").toArrow()
     texts = [np.asarray(w.values).view(np.uint64) for w in rows["words"]]
-    return train(texts, np.asarray(rows["toxic"]).astype(np.int64), share)
+    return train(texts, np.asarray(rows["toxic"]).astype(np.int64), share or 0)
+
+
+def toxicity(text: Column, model: Classifier) -> Column:
+    """The score of each text, between 0 and 1."""
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        hasher, scores = WordHasher(keep_punctuation=False), [np.empty(0)]
+        for low, high in slices(texts, SLICE):
+            w = hasher(texts.slice(low, high - low))
+            scores.append(model.scores(*word_rows(w.hashes, w.first)).astype(np.float64))
+        return pa.array(np.concatenate(scores))
+
+    return score(F.lower(text))
 
 
 def score_texts(docs: DataFrame, model: Classifier) -> DataFrame:
     """``docs`` (text and other columns) -> the other columns and ``score``."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest = [f for f in docs.schema if f.name != "text"]
-    names = [f.name for f in rest]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, model = WordHasher(keep_punctuation=False), shared.value
-        for whole in batches:
-            for low, high in slices(whole.column("text"), 1 << 20):
-                batch = whole.slice(low, high - low)
-                w = hasher(batch.column("text"))
-                scores = model.scores(*word_rows(w.hashes, w.first)).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(scores)], names=[*names, "score"])
-
-    schema = T.StructType([*rest, T.StructField("score", T.DoubleType())])
-    return docs.withColumn("text", F.lower("text")).mapInArrow(score, schema)
+    return docs.select(*[c for c in docs.columns if c != "text"], toxicity(F.col("text"), model).alias("score"))
 
 
 def best_cut(bins: pd.DataFrame) -> float:
