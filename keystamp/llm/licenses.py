@@ -78,6 +78,43 @@ LICENSES = (
     ("public-domain", "domain", "public domain"),
 )
 
+# Label, keyword, and a sentence that only this licence's own text or notice holds.
+# The fuller sentence of two that begin alike is the more specific licence.
+BODIES = (
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit-0", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .{1,300} to permit persons to whom the software is furnished to do so the software is provided"),
+    ("boost-1", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("bsd-0", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software"),
+    ("bsd-2", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3", "endorse", "redistribution and use in source and binary forms with or without modification are permitted .{1,900} neither the name of .{1,200} used to endorse or promote products"),
+    ("bsd-4", "advertising", "redistribution and use in source and binary forms with or without modification are permitted .{1,900} all advertising materials mentioning features or use of this software must display"),
+    ("apache-2", "apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance"),
+    ("gpl-2", "gnu", "redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-3", "gnu", "redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3"),
+    ("lgpl-2.1", "lesser", "redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1"),
+    ("lgpl-3", "lesser", "redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "affero", "redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("fdl", "documentation", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mpl-2", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-2", "eclipse", "made available under the terms of the eclipse public license 2 0"),
+    ("epl-1", "eclipse", "made available under the terms of the eclipse public license v1 0"),
+    ("cddl-1", "distribution", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("artistic-2", "artistic", "this is free software .{0,80}under the terms of the artistic license 2 0"),
+    ("ofl-1.1", "font", "this font software is licensed under the sil open font license version 1 1"),
+    ("cc0-1", "extent", "to the extent possible under law .{1,200} has waived all copyright and related or neighboring rights"),
+    ("ms-pl", "accept", "this license governs use of the accompanying software if you use the software you accept this license"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("postgresql", "agreement", "for any purpose without fee and without a written agreement is hereby granted provided that the above copyright notice"),
+    ("x11", "consortium", "except as contained in this notice the name of the x consortium shall not be used in advertising"),
+    ("wtfpl", "fuck", "you just do what the fuck you want to"),
+    ("beerware", "beer", "as long as you retain this notice you can do whatever you want with this stuff .{1,120} you can buy me a beer"),
+    ("json", "evil", "the software shall be used for good not evil"),
+)
+
 # Priority (lower goes first), confidence, and the pattern around a name.
 FORMS = (
     (1, 1.0, "spdx license identifier {name}(?: only| or later)?"),
@@ -106,12 +143,13 @@ def _whole_words(pattern: str) -> str:
 
 
 def signature_rules(spark: SparkSession) -> DataFrame:
-    """Every form of every licence name: (keyword, label, priority, confidence, pattern)."""
+    """Every form of every licence name, and the licences' own sentences: (keyword, label, priority, confidence, pattern)."""
     rows = [
         (keyword, label, priority, confidence, _whole_words(form.format(name=f"(?:{name})")))
         for label, keyword, name in LICENSES
         for priority, confidence, form in FORMS
     ]
+    rows += [(keyword, label, 1, 0.9, _whole_words(body)) for label, keyword, body in BODIES]
     return spark.createDataFrame(rows, "keyword string, label string, priority int, confidence double, pattern string")
 
 
@@ -147,9 +185,9 @@ def signature_labels(lines: DataFrame) -> DataFrame:
     lines with detections: labels that stand, and the best confidence."""
     rules = signature_rules(lines.sparkSession)
     # A version may be attached to a keyword.  In this order "cc0" comes before "cc".
-    keywords = sorted({k for _, k, _ in LICENSES}, reverse=True)
+    keywords = sorted({k for _, k, _ in LICENSES + BODIES}, reverse=True)
     gate = f"(?<= )(?:{'|'.join(keywords)})(?=v?[0-9]* )"
-    mention = _whole_words("licen[sc]e[ds]?|spdx|under|subject")
+    mention = _whole_words("licen[sc]e[ds]?|spdx|under|subject|permission|permitted|software|notice|fuck")
     tried = (
         lines.where(F.col("line").rlike(mention) & F.col("line").rlike(gate))
         .withColumn("keyword", F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(gate), F.lit(0)))))
@@ -164,6 +202,7 @@ def signature_labels(lines: DataFrame) -> DataFrame:
         tried.select(*row, "label", "priority", "confidence", "pattern", F.posexplode(pairs).alias("nth", "m"))
         .where("m.hit is not null")
         .select(*row, "label", "priority", "confidence", "pattern", "nth", spaces(F.col("m.gap")).alias("gap"), spaces(F.col("m.hit")).alias("inner"))
+        .distinct()  # repeated rows would count their gaps twice
         .withColumn("stop", F.sum(F.col("gap") + F.col("inner")).over(in_order))
         .withColumn("start", F.col("stop") - F.col("inner"))
     )
