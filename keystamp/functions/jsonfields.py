@@ -27,13 +27,14 @@ def json_object(text: Column) -> Column:
     Surrounding JSON white space is allowed; anything else around the object,
     a second object, an array, a scalar, ``null``, truncated or single-quoted
     text gives NULL.  The parser stops after the first value of a text, so the
-    text is parsed as the first element of an array whose second is known.
+    text is parsed as the first element of an array.  The second is a hash of the
+    text, which no text can supply itself.
     """
     trimmed = F.trim(text, F.lit(_JSON_WS))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    listed = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
-    alone = (F.try_variant_get(listed, "$[1]", "string") == "end") & F.variant_get(listed, "$[2]", "variant").isNull()
-    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    listed = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    return F.when(F.try_variant_get(listed, "$[1]", "bigint") == mark, F.variant_get(listed, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:

@@ -54,6 +54,8 @@ MESSAGES = [
     '{"id":1,"color":"a","can_dance":true,"timestamp":"t"}{"id":2}',
     '{"id":1,"color":"a","can_dance":true,"timestamp":"t"} junk }',
     '{"id":1,"color":"a","can_dance":true,"timestamp":"t"},"end",{}',
+    '{"id":1,"color":"a","can_dance":true,"timestamp":"t"},"end"] {}',
+    '{"id":1,"color":"a","can_dance":true,"timestamp":"t"},1] {}',
     '{"id":1,"id":7,"color":"a","can_dance":true,"timestamp":"t"}',
     "[1,2]",
     "null",
