@@ -44,13 +44,19 @@ META_DDL = (
     "started BOOLEAN, first_seen BOOLEAN, deadline BIGINT, moved BOOLEAN, last_a BIGINT, "
     "best_p BIGINT, best_a BIGINT, best_src INT, best_seq BIGINT, best_serial BIGINT"
 )
-# A key's whole state in one value: the flags above, the registered timer,
-# the held cores and the messages not yet applied.
+# What every key has in one value: the flags above, the registered timer, the
+# latest held cores and messages not yet applied.  Further ones lie outside:
+# ``stored`` counts the cores, ``slots`` lists the spans of time with messages,
+# each with its number of parts and its first arrival.
 _MESSAGE_STRUCT = (
     "STRUCT<a: BIGINT, src: INT, seq: BIGINT, kind: INT, payload: BIGINT, serial: BIGINT, "
     "color: STRING, can_dance: BOOLEAN, ts: STRING>"
 )
-STATE_DDL = f"{META_DDL}, timer BIGINT, buffer ARRAY<{_MESSAGE_STRUCT}>, pending ARRAY<{_MESSAGE_STRUCT}>"
+STATE_DDL = (
+    f"{META_DDL}, timer BIGINT, buffer ARRAY<{_MESSAGE_STRUCT}>, pending ARRAY<{_MESSAGE_STRUCT}>, "
+    "stored BIGINT, slots ARRAY<STRUCT<slot: BIGINT, parts: INT, first: BIGINT>>"
+)
+PART_DDL = f"messages ARRAY<{_MESSAGE_STRUCT}>"
 
 
 @dataclass
@@ -114,7 +120,7 @@ class KeyMachine:
                     best is not None and best[2] == 0,
                 )
             )
-        self.buffer = []
+        self.buffer.clear()
         self.deadline = None
         self.moved = False
 

@@ -1,9 +1,13 @@
 """Stateful processors for ``transformWithStateInPandas``.
 
 :class:`EventTimeJoin` holds, enriches and expires per key in event time.
-Each key's state is a :class:`~keystamp.streaming.machine.KeyMachine` kept as
-one value: flags, deadline, last arrival and best lookup, the held cores and
-the messages that event time has not yet passed.  One event-time timer per key
+Each key's state is a :class:`~keystamp.streaming.machine.KeyMachine`: flags,
+deadline, last arrival and best lookup, the held cores and the messages that
+event time has not yet passed.  A key with few messages is one value.  Those of
+a busy key lie outside it: held cores in a list that is only added to until their
+release, and waiting messages in a map by time, of which a batch writes what
+is new and reads what the watermark has passed.  So a batch's work follows its own
+messages, not those that the key already holds.  One event-time timer per key
 wakes it when the watermark passes its next pending message, its buffer's
 deadline or its expiry.
 """
@@ -16,7 +20,13 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from keystamp.streaming.machine import CORE, LOOKUP, MESSAGE_DDL, META_DDL, STATE_DDL, KeyMachine, Message
+from keystamp.streaming.machine import CORE, LOOKUP, MESSAGE_DDL, META_DDL, PART_DDL, STATE_DDL, KeyMachine, Message
+
+# Held cores, and waiting messages, that a key keeps in its own value.
+MOST_INLINE = 256
+# Span of time whose waiting messages lie together, in microseconds.
+SLOT_US = 60_000_000
+MOST_ROWS = 10_000  # of an output frame
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -76,14 +86,73 @@ def released_frame(key, released) -> pd.DataFrame:
     return frame
 
 
+class HeldCores:
+    """The cores of an open buffer: the latest, and those already in list state,
+    which are read at the release only."""
+
+    def __init__(self, latest: list[Message], stored: int, state):
+        self.latest, self.stored, self.state = latest, stored, state
+
+    def __len__(self) -> int:
+        return self.stored + len(self.latest)
+
+    def __iter__(self) -> Iterator[Message]:
+        if self.stored:
+            yield from (Message(*t) for t in self.state.get())
+        yield from self.latest
+
+    def append(self, core: Message) -> None:
+        self.latest.append(core)
+
+    def clear(self) -> None:
+        if self.stored:
+            self.state.clear()
+        self.latest, self.stored = [], 0
+
+    def store(self) -> None:
+        if len(self.latest) > MOST_INLINE:
+            self.state.appendList([c.as_tuple() for c in self.latest])
+            self.latest, self.stored = [], len(self)
+
+
+class WaitingMessages:
+    """Messages that event time has not passed, in parts of map state by slot."""
+
+    def __init__(self, slots: list, state):
+        self.slots = {slot: (parts, first) for slot, parts, first in slots}
+        self.state = state
+
+    def first(self) -> int | None:
+        return min((first for _, first in self.slots.values()), default=None)
+
+    def add(self, messages: list[Message]) -> None:
+        """Write one more part to each slot; earlier parts are not read."""
+        by_slot: dict[int, list[Message]] = {}
+        for m in messages:
+            by_slot.setdefault(m.a // SLOT_US, []).append(m)
+        for slot, own in by_slot.items():
+            first = min(m.a for m in own)
+            parts, earlier = self.slots.get(slot, (0, first))
+            self.state.updateValue((slot, parts), ([m.as_tuple() for m in own],))
+            self.slots[slot] = parts + 1, min(first, earlier)
+
+    def take_before(self, limit_us: int) -> Iterator[tuple[int, list[Message]]]:
+        """Remove the slots that begin before the limit, in order: (end, messages)."""
+        for slot in sorted(s for s, (_, first) in self.slots.items() if first < limit_us):
+            parts, _ = self.slots.pop(slot)
+            messages = []
+            for part in range(parts):
+                messages.extend(Message(*t) for t in self.state.getValue((slot, part))[0])
+                self.state.removeKey((slot, part))
+            yield min(limit_us, (slot + 1) * SLOT_US), messages
+
+
 class EventTimeJoin(StatefulProcessor):
     """Hold, enrich and expire in event time.
 
     Messages apply only once the watermark has passed them, so late rows that
     are still inside the watermark delay are placed in order; the watermark
-    delay must cover the lateness the upstream stage lets through.  A key's
-    whole state is one value (flags, best lookup, registered timer, held
-    cores, pending messages), read and written once per key and batch.
+    delay must cover the lateness the upstream stage lets through.
     """
 
     def __init__(self, hold_seconds: int, ttl_seconds: int):
@@ -93,36 +162,54 @@ class EventTimeJoin(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("state", STATE_DDL)
+        self.held = handle.getListState("held", MESSAGE_DDL)
+        self.waiting = handle.getMapState("waiting", "slot BIGINT, part INT", PART_DDL)
 
-    def _load(self):
+    def _load(self) -> tuple[KeyMachine, WaitingMessages, int | None]:
         if not self.state.exists():
-            return KeyMachine(self.hold, self.ttl_us), None
+            m = KeyMachine(self.hold, self.ttl_us)
+            m.buffer = HeldCores([], 0, self.held)
+            return m, WaitingMessages([], self.waiting), None
         v = self.state.get()
-        buffer = [tuple(m) for m in (v[11] or [])]
-        pending = [tuple(m) for m in (v[12] or [])]
-        return KeyMachine.restore(self.hold, self.ttl_us, v[:10], buffer, pending), v[10]
+        m = KeyMachine.restore(self.hold, self.ttl_us, v[:10], v[11] or [], v[12] or [])
+        m.buffer = HeldCores(m.buffer, v[13] or 0, self.held)
+        return m, WaitingMessages(v[14] or [], self.waiting), v[10]
 
-    def _save(self, m: KeyMachine, timer) -> None:
-        wake = m.next_wakeup_ms()
+    def _save(self, m: KeyMachine, waiting: WaitingMessages, timer: int | None) -> None:
+        wakes = [m.next_wakeup_ms(), None if waiting.first() is None else waiting.first() // 1000 + 1]
+        wake = min((w for w in wakes if w is not None), default=None)
         if timer is not None and timer != wake:
             self.handle.deleteTimer(timer)
-        if m.is_empty():
+        if m.is_empty() and not waiting.slots:
             self.state.clear()
             return
         if wake is not None and wake != timer:
             self.handle.registerTimer(wake)
-        self.state.update(
-            (*m.meta(), wake, [b.as_tuple() for b in m.buffer], [p.as_tuple() for p in m.pending])
-        )
-
-    def _step(self, key, new_messages, timer_values) -> Iterator[pd.DataFrame]:
-        m, timer = self._load()
+        m.buffer.store()
+        if len(m.pending) > MOST_INLINE:
+            waiting.add(m.pending)
+            m.pending = []
+        latest = [[x.as_tuple() for x in part] for part in (m.buffer.latest, m.pending)]
+        slots = [(slot, *entry) for slot, entry in waiting.slots.items()]
+        self.state.update((*m.meta(), wake, *latest, m.buffer.stored, slots))
+
+    def _step(self, key, new_messages, timer_values, fired: int | None = None) -> Iterator[pd.DataFrame]:
+        m, waiting, timer = self._load()
         m.pending.extend(new_messages)
         watermark_ms = timer_values.getCurrentWatermarkInMs()
-        released = m.advance(watermark_ms * 1000) if watermark_ms >= 0 else []
-        self._save(m, timer)
-        if released:
-            yield released_frame(key[0], released)
+        if watermark_ms >= 0:
+            limit, released = watermark_ms * 1000, []
+            for end, messages in waiting.take_before(limit):
+                m.pending.extend(messages)
+                released += m.advance(end)
+                if len(released) >= MOST_ROWS:
+                    yield released_frame(key[0], released)
+                    released = []
+            released += m.advance(limit)
+            if released:
+                yield released_frame(key[0], released)
+        # A timer that has fired is gone and must not be deleted again.
+        self._save(m, waiting, None if timer == fired else timer)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         msgs = []
@@ -133,20 +220,12 @@ class EventTimeJoin(StatefulProcessor):
         return self._step(key, msgs, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        # The fired timer is gone; forget it so it is not deleted again.
-        m, timer = self._load()
-        if timer == expiredTimerInfo.getExpiryTimeInMs():
-            timer = None
-        watermark_ms = timerValues.getCurrentWatermarkInMs()
-        released = m.advance(watermark_ms * 1000) if watermark_ms >= 0 else []
-        self._save(m, timer)
-        if released:
-            yield released_frame(key[0], released)
+        return self._step(key, [], timerValues, expiredTimerInfo.getExpiryTimeInMs())
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        m, timer = self._load()
+        m, waiting, timer = self._load()
         m.pending.extend(messages_from_frame(initialState))
-        self._save(m, timer)
+        self._save(m, waiting, timer)
 
     def close(self) -> None:
         pass

@@ -40,6 +40,8 @@ def _snapshot_partition(hold: int, ttl_us: int, cutoff_us: int):
                 meta = tuple(v[f] for f in _META_FIELDS)
                 buffer = [tuple(m.values()) for m in (v["buffer"] or [])]
                 pending = [tuple(m.values()) for m in (v["pending"] or [])]
+                buffer += [tuple(m.values()) for m in (r["held"] or [])]
+                pending += [tuple(m.values()) for part in (r["waiting"] or []) for m in part]
                 snap = KeyMachine.restore(hold, ttl_us, meta, buffer, pending).snapshot(cutoff_us)
                 if snap is not None:
                     out["id"].append(r["id"])
@@ -65,11 +67,11 @@ def key_state_snapshot(
     from keystamp.session import ship_package
 
     ship_package(spark)
-    state = (
-        spark.read.format("statestore")
-        .option("stateVarName", "state")
-        .load(checkpoint)
-        .select(F.col("key.id").alias("id"), F.col("value").alias("state"))
-    )
+    read = lambda name: spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+    key = F.col("key.id").alias("id")
+    held = read("held").groupBy(key).agg(F.collect_list("list_element").alias("held"))
+    waiting = read("waiting").groupBy(key).agg(F.collect_list("user_map_value.messages").alias("waiting"))
+    # Only busy keys have messages outside their own value.
+    state = read("state").select(key, F.col("value").alias("state")).join(held, "id", "left").join(waiting, "id", "left")
     run = _snapshot_partition(int(hold_seconds), int(ttl_seconds) * 1_000_000, int(cutoff_us))
     return state.mapInArrow(run, SNAPSHOT_SCHEMA)

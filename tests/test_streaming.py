@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keystamp.config import JoinSettings
 from keystamp.operators import buffered, records
 from keystamp.sources import FEED_SCHEMA, stream_feed, stream_topic
+from keystamp.streaming import processor
 from keystamp.streaming.jobs import LiveJob
 from keystamp.streaming.state_reader import key_state_snapshot
 from keystamp.streaming.upsert import LookupUpsert, read_snapshot
@@ -201,3 +202,35 @@ def test_wall_clock_forgets_idle_keys(spark, workdir, ttl_seconds, known):
     run_some_batches(job)
     state = spark.read.format("statestore").option("stateVarName", "meta").load(f"{workdir}/job/_checkpoints/join")
     assert [r.id for r in state.select("key.id").collect()] == known
+
+
+def busy_key(n: int) -> list[tuple]:
+    """Messages of one key, several a second, and now and then of another."""
+    core = '{{"id":{},"color":"c{}","can_dance":true,"timestamp":"x"}}'
+    lookup = '{{"id":{},"serial_number":{},"timestamp":"2023-05-28T10:{:02}:{:02}Z"}}'
+    return [
+        (i / 7, core.format(1 + (i % 50 == 0), i) if i % 9 else lookup.format(1 + (i % 4 == 0), i, i * 31 % 60, i % 60))
+        for i in range(n)
+    ]
+
+
+def test_busy_keys_keep_messages_outside_their_value(spark, workdir, monkeypatch):
+    monkeypatch.setattr(processor, "MOST_INLINE", 5)
+    monkeypatch.setattr(processor, "SLOT_US", 10_000_000)
+    monkeypatch.setattr(processor, "MOST_ROWS", 40)
+    rows = feed_rows(busy_key(900))
+    write_files(spark, f"{workdir}/in", rows, per_file=300)
+    # A short allowance lets the watermark move between the batches.
+    job = LiveJob(spark, f"{workdir}/job", lateness_seconds=4)
+    job.ingest_feed(stream_feed(spark, f"{workdir}/in/*", max_files_per_trigger=1))
+    job.join()
+    keyed = records.keyed_messages(records.decoded_feed(spark.createDataFrame(rows, FEED_SCHEMA)))
+    cut = int(BASE.timestamp()) * 1_000_000 + 129_000_000
+    snap = key_state_snapshot(spark, f"{workdir}/job/_checkpoints/join", 30, 2_592_000, cut).select("id", "pending_cores", "best_serial")
+    state = buffered.key_state(keyed, JoinSettings(), F.timestamp_micros(F.lit(cut))).select("id", "pending_cores", "best_serial")
+    assert sorted(snap.collect()) == sorted(state.collect()) and min(r.pending_cores for r in snap.collect()) > 0
+    parts = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{workdir}/job/_checkpoints/join")
+    assert parts.count() > 0
+    job.drain()
+    batch = buffered.enrich_buffered(keyed, JoinSettings()).select("seq", "current_serial", "release_ts")
+    assert sorted(batch.collect()) == sorted(job.enriched().select("seq", "current_serial", "release_ts").collect())
