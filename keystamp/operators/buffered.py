@@ -215,15 +215,16 @@ def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
 
         def finish():
             pending = sum(n for _, n, _ in st["buffer"])
-            emit(
-                "state",
-                None,
-                epoch=st["epoch"],
-                release_sec=st["deadline"],
-                cores=pending,
-                last_a=st["last_a"],
-                **best_fields(),
-            )
+            if st["final"]:
+                emit(
+                    "state",
+                    None,
+                    epoch=st["epoch"],
+                    release_sec=st["deadline"],
+                    cores=pending,
+                    last_a=st["last_a"],
+                    **best_fields(),
+                )
             if st["deadline"] is not None:
                 release()
 
@@ -235,9 +236,10 @@ def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
 
         for batch in batches:
             cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            holds = cols.get("hold")
+            holds, spans = cols.get("hold"), cols.get("span")
+            apart = holds or spans
             for i in range(batch.num_rows):
-                key = cols["id"][i] if holds is None else (holds[i], cols["id"][i])
+                key = cols["id"][i] if apart is None else (apart[i], cols["id"][i])
                 sec = cols["sec"][i]
                 if key != cur:
                     if cur is not None:
@@ -255,7 +257,12 @@ def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
                         "buffer": [],
                         "first_seen": False,
                         "best": None,
+                        "final": True,
                     }
+                    if spans is not None:
+                        best = cols["best"][i]
+                        st["epoch"], st["last_a"], st["final"] = cols["epoch"][i], cols["last_a"][i], cols["final"][i]
+                        st["best"], st["first_seen"] = best and tuple(best.values())[1:], best is not None
                 # A due buffer is released before any message at or after its deadline.
                 if st["deadline"] is not None and sec >= st["deadline"]:
                     release()
@@ -275,14 +282,10 @@ def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
                 if cols["n_lookup"][i]:
                     if not st["first_seen"]:
                         st["first_seen"] = True
-                        if st["deadline"] is not None:
-                            if st["open_sec"] < sec:
-                                st["deadline"] = sec + hold
-                                st["moved"] = True
-                            elif (cols["fl_a"][i], cols["fl_src"][i], cols["fl_seq"][i]) >= st["opener"]:
-                                # Same second as the opening core and after it:
-                                # the deadline is set again to the same value.
-                                st["moved"] = True
+                        # In the opening core's own second the deadline stays the same.
+                        if st["deadline"] is not None and st["open_sec"] < sec:
+                            st["deadline"] = sec + hold
+                            st["moved"] = True
                     cand = (
                         cols["bl_p"][i],
                         cols["bl_a"][i],
@@ -311,7 +314,9 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
     from the second it opened in to its cores' arrivals) and ``state`` (each key's state at
     the end of its input, before the final release).  When ``slot_rows`` has
     a ``hold`` column, each ``(hold, id)`` is walked separately with that hold
-    (in seconds), which runs several holds over one slot aggregation.
+    (in seconds), which runs several holds over one slot aggregation.  When it has
+    a ``span`` column, each ``(span, id)`` is walked separately from the state in
+    ``epoch``, ``last_a`` and ``best``; see :mod:`keystamp.operators.busy_keys`.
     """
     from keystamp.session import ship_package
 
@@ -320,6 +325,8 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
     ttl_us = int(settings.ttl_seconds) * _MICROS
     if "hold" in slot_rows.columns:
         ordered = slot_rows.repartition("hold", "id").sortWithinPartitions("hold", "id", "sec")
+    elif "span" in slot_rows.columns:
+        ordered = slot_rows.repartition("span", "id").sortWithinPartitions("span", "id", "sec")
     else:
         ordered = slot_rows.repartition("id").sortWithinPartitions("id", "sec")
     schema = walk_schema(slot_rows.schema["id"].dataType, slot_rows.schema["bl_serial"].dataType)
@@ -354,6 +361,7 @@ def enrich_buffered(
     how: str = "inner",
     seeds: DataFrame | None = None,
     fields: JoinFields = JoinFields(),
+    spread_keys: bool = False,
 ) -> DataFrame:
     """Released core records with their serial and release time.
 
@@ -362,10 +370,16 @@ def enrich_buffered(
 
     ``how='inner'`` keeps matched cores only; ``how='left'`` keeps every core
     with ``matched`` and a NULL serial when no lookup qualified.
+
+    ``spread_keys`` walks keys with a very long activity in several tasks, for
+    the price of writing the slots to the checkpoint folder.
     """
+    from keystamp.operators.busy_keys import spread_walk
+
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    outcomes = _slot_outcomes(buffered_walk(keyed, settings, seeds, fields)).withColumnsRenamed(
+    base = slots(join_messages(keyed, seeds, fields))
+    outcomes = _slot_outcomes(spread_walk(base, settings) if spread_keys else walk(base, settings)).withColumnsRenamed(
         {"id": fields.key, "current_serial": fields.stamped}
     )
     own = [fields.seq, fields.key, fields.arrival, *fields.carried]

@@ -16,6 +16,7 @@ from keystamp.config import DEFAULT_HOLD_SECONDS, DEFAULT_TTL_SECONDS
 from keystamp.operators import history as hist
 from keystamp.session import new_work_dir
 from keystamp.sources import CORE_TOPIC, LOOKUP_TOPIC, MIXED_FEED, read_history, stream_feed, stream_topic, table_path
+from keystamp.streaming.archive import TopicArchive, both_topics, read_archive
 from keystamp.streaming.ingest import join_input
 from keystamp.streaming.jobs import ALERT_COLUMNS, ENRICHED_COLUMNS, LiveJob
 from keystamp.streaming.state_reader import key_state_snapshot
@@ -128,6 +129,15 @@ def two_topics_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.enriched().select(F.col("seq").alias("message_id"), *ENRICHED_COLUMNS[1:])
 
 
+def topic_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of both topics once, as delivered, from a table split by publish date."""
+    root = new_work_dir(spark, "live-archive")
+    core, lookup = (stream_topic(spark, table_path(folder, name)) for name in (CORE_TOPIC, LOOKUP_TOPIC))
+    writer = both_topics(core, lookup).writeStream.foreachBatch(TopicArchive(root))
+    writer.option("checkpointLocation", f"{root}/_checkpoints/archive").trigger(availableNow=True).start().awaitTermination()
+    return read_archive(spark, root).select("topic", "message_id", "publish_date", "publish_time", "ordering_key", "data")
+
+
 def wall_clock_stream(
     spark: SparkSession,
     folder: str,

@@ -53,7 +53,7 @@ def backfill(spark: SparkSession, folder: str, out: str, settings: JoinSettings
     dec = records.decoded_feed(read_feed(spark, folder))
     write_table(records.quarantine(dec), f"{out}/quarantine")
     km = write_table(records.keyed_messages(dec), f"{out}/keyed")
-    released = write_table(buffered.enrich_buffered(km, settings, "left"), f"{out}/released")
+    released = write_table(buffered.enrich_buffered(km, settings, "left", spread_keys=True), f"{out}/released")
     write_table(released.where(~F.col("matched")).select(*ALERT_COLUMNS), f"{out}/alerts")
     return write_table(released.where("matched").select(*ENRICHED_COLUMNS), f"{out}/enriched")
 

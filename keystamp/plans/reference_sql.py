@@ -151,7 +151,7 @@ def buffered(hold_s: int, ttl_s: int, source: str = "keyed", name: str = "joined
               WHEN m.first_lookup AND m.a < w.deadline THEN m.due
               ELSE w.deadline END,
          CASE WHEN m.kind = 'core' AND m.a >= w.deadline THEN false
-              WHEN m.first_lookup AND m.a < w.deadline THEN true
+              WHEN m.first_lookup AND m.a < w.deadline THEN m.due > w.deadline
               ELSE w.moved END
   FROM {name}_walk w JOIN {name}_m2 m ON m.id = w.id AND m.rn = w.rn + 1
 ), {name}_held AS (

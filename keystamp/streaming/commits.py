@@ -47,12 +47,14 @@ class BatchCommits:
 
     def last_state(self, before: int) -> dict | None:
         """State stored with the latest committed batch before ``before``."""
-        statuses = self._fs.listStatus(self._Path(f"{self.root}/_commits"))
-        ids = sorted(int(s.getPath().getName()) for s in statuses if s.getPath().getName().isdigit())
-        ids = [i for i in ids if i < before]
-        if not ids:
+        last = before - 1
+        # Batches are numbered without gaps, so the markers are seldom listed.
+        if not self.is_committed(last):
+            names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{self.root}/_commits"))]
+            last = max((int(n) for n in names if n.isdigit() and int(n) < before), default=None)
+        if last is None:
             return None
-        stream = self._fs.open(self._Path(self._marker(ids[-1])))
+        stream = self._fs.open(self._Path(self._marker(last)))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
                 self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
@@ -62,13 +64,21 @@ class BatchCommits:
             stream.close()
         return json.loads(text) if text else {}
 
-    def write(self, batch_id: int, table: str, df: DataFrame) -> None:
+    def parts(self, table: str, names: list[str], before: int) -> list[str]:
+        """Folders with one of ``names`` in the batches of ``table`` before ``before``."""
+        if not names:
+            return []
+        found = self._fs.globStatus(self._Path(f"{self.root}/{table}/b*/{{{','.join(names)}}}")) or []
+        paths = [f.getPath() for f in found]
+        return [p.toString() for p in paths if int(p.getParent().getName()[1:]) < before]
+
+    def write(self, batch_id: int, table: str, df: DataFrame, split_by: str | None = None) -> None:
         """Write ``df`` as batch ``batch_id`` of ``table`` unless already in place."""
         target = self._Path(self.table_path(table, batch_id))
         if self._fs.exists(target):
             return
         staging = f"{self.root}/_staging/{batch_id:012d}-{table}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(staging)
+        df.write.mode("errorifexists").parquet(staging, partitionBy=split_by)
         self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._Path(staging), target) and not self._fs.exists(target):
             raise RuntimeError(f"could not move {staging} to {target}")

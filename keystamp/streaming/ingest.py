@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from keystamp.operators import records, scan, topics
 from keystamp.sources.tables import spread
+from keystamp.streaming.archive import KEY, unseen
 from keystamp.streaming.commits import BatchCommits
 
 # Columns that the join stage reads.
@@ -109,8 +110,8 @@ class FeedIngest:
 
 
 class TopicIngest:
-    """``foreachBatch`` function for the two topics (already deduplicated by
-    message id upstream).  Writes ``quarantine``, ``keyed_core`` and
+    """``foreachBatch`` function for the two topics.  Counts each message once and
+    notes its id in ``seen``.  Writes ``quarantine``, ``keyed_core`` and
     ``keyed_lookup`` per batch; ``publish_time`` plays the arrival and
     ``message_id`` the sequence.
 
@@ -126,8 +127,10 @@ class TopicIngest:
         commits = BatchCommits(batch.sparkSession, self.root)
         if commits.is_committed(batch_id):
             return
-        batch = spread(batch).persist()
+        batch = unseen(spread(batch), commits, batch_id, "seen").persist()
         try:
+            commits.write(batch_id, "seen", batch.select(*KEY, "publish_date"), split_by="publish_date")
+            batch = batch.drop("publish_date")
             parts = []
             for name in (topics.TOPIC_CORE, topics.TOPIC_LOOKUP):
                 raw = batch.where(F.col("topic") == name).drop("topic").withColumn("copies", F.lit(1))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystamp.config import DEFAULT_HOLD_SECONDS, DEFAULT_LATENESS_SECONDS, DEFAULT_TTL_SECONDS
+from keystamp.streaming.archive import both_topics
 from keystamp.streaming.commits import BatchCommits
 from keystamp.streaming.ingest import CONTROL_DRAIN, KEYED_SCHEMA, FeedIngest, TopicIngest
 from keystamp.streaming.processor import OUTPUT_SCHEMA, EventTimeJoin, WallClockJoin
@@ -132,14 +133,11 @@ class LiveJob:
 
     def ingest_topics(self, core_stream: DataFrame, lookup_stream: DataFrame, wait: bool = True):
         """Run the ingest stage over two topic streams, counting each
-        ``(topic, message_id)`` once (streaming deduplication state).  The
-        join stage then reads one table per topic."""
+        ``(topic, message_id)`` once, however late a copy comes.  The join
+        stage then reads one table per topic."""
         self.keyed_tables = ("keyed_core", "keyed_lookup")
-        both = core_stream.withColumn("topic", F.lit("core")).unionByName(
-            lookup_stream.withColumn("topic", F.lit("lookup"))
-        )
-        distinct = both.dropDuplicates(["topic", "message_id"])
-        q = self._run(distinct.writeStream.foreachBatch(TopicIngest(self.root, self.watermark_seconds - 1)), "ingest")
+        both = both_topics(core_stream, lookup_stream)
+        q = self._run(both.writeStream.foreachBatch(TopicIngest(self.root, self.watermark_seconds - 1)), "ingest")
         if wait:
             q.awaitTermination()
         return q

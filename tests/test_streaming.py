@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from keystamp.config import JoinSettings
 from keystamp.operators import buffered, records
-from keystamp.sources import FEED_SCHEMA, stream_feed, stream_topic
+from keystamp.sources import FEED_SCHEMA, TOPIC_SCHEMA, stream_feed, stream_topic
 from keystamp.streaming import processor
+from keystamp.streaming.archive import TopicArchive, both_topics, read_archive
 from keystamp.streaming.jobs import LiveJob
 from keystamp.streaming.state_reader import key_state_snapshot
 from keystamp.streaming.upsert import LookupUpsert, read_snapshot
@@ -146,6 +147,21 @@ def test_lookup_upsert_keeps_newest_whatever_the_cuts(spark, workdir):
     assert got == {123: 322, 124: 422, 125: 521}
 
 
+def test_an_upsert_writes_the_buckets_of_its_own_keys(spark, workdir):
+    lookup = '{{"id":{},"serial_number":{},"timestamp":"2023-05-28T10:19:{:02}Z"}}'
+    assert read_snapshot(spark, workdir) is None
+    upsert = LookupUpsert(workdir, buckets=16)
+    many = spark.createDataFrame(feed_rows([(i, lookup.format(i, i, 1)) for i in range(200)]), FEED_SCHEMA)
+    one = spark.createDataFrame(feed_rows([(300, lookup.format(7, 1000, 2)), (301, lookup.format(8, 1, 0))], 500), FEED_SCHEMA)
+    for batch_id, batch in enumerate((many, one, many, one.limit(0))):
+        upsert(batch, batch_id)
+    upsert(many, 1)  # a batch that runs again changes nothing
+    got = {r.id: r.serial_number for r in read_snapshot(spark, workdir).collect()}
+    assert got == {i: i for i in range(200)} | {7: 1000}
+    written = spark.read.parquet(f"{workdir}/snapshot/b{1:012d}").select("bucket").distinct().count()
+    assert written <= 2
+
+
 @pytest.mark.parametrize("copies", [1, 2])
 def test_topics_count_each_message_once(spark, workdir, copies):
     core = [(1, BASE, "123", b'{"id":123,"color":"gold","can_dance":true,"timestamp":"x"}')] * copies
@@ -234,3 +250,19 @@ def test_busy_keys_keep_messages_outside_their_value(spark, workdir, monkeypatch
     job.drain()
     batch = buffered.enrich_buffered(keyed, JoinSettings()).select("seq", "current_serial", "release_ts")
     assert sorted(batch.collect()) == sorted(job.enriched().select("seq", "current_serial", "release_ts").collect())
+
+
+def test_late_copies_of_topic_messages_count_once(spark, workdir):
+    day = timedelta(days=1)
+    odd = bytes([255, 0, 254])  # not UTF-8
+    rows = [(1, BASE, None, b"a"), (2, BASE, "k", odd), (1, BASE, None, b"a"), (3, BASE + 20 * day, "k", b"a"), (2, BASE, "k", odd), (4, BASE, "", b"")]
+    rows += [(4, BASE, "", b""), (5, BASE - 90 * day, None, b"late")]
+    core = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    lookup = spark.createDataFrame(rows[:2], TOPIC_SCHEMA)
+    both = both_topics(core, lookup)
+    archive = TopicArchive(workdir)
+    for batch_id, ids in enumerate(([1, 2], [2, 3], [1, 2, 3, 4], [5, 1], [])):
+        archive(both.where(F.col("message_id").isin(ids)), batch_id)
+    got = read_archive(spark, workdir).select("topic", "message_id", "ordering_key", "data", F.col("publish_date").cast("string")).collect()
+    want = {("core", i, k, d, str(t.date())) for i, t, k, d in rows} | {("lookup", i, k, d, str(t.date())) for i, t, k, d in rows[:2]}
+    assert len(got) == len(want) and {(r[0], r[1], r[2], bytes(r[3]), r[4]) for r in got} == want
