@@ -58,6 +58,16 @@ def hourly_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.hourly_counts()
 
 
+def silent_keys_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live notice of keys that fell silent, once the whole feed is read and all state has expired."""
+    job = LiveJob(spark, new_work_dir(spark, "live-silent"))
+    job.ingest_feed(stream_feed(spark, table_path(folder, MIXED_FEED)))
+    job.note_silent_keys()
+    job.end_input()
+    job.note_silent_keys()
+    return job.expiries()
+
+
 def quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live validation: the quarantine sink after the whole feed is read."""
     job = LiveJob(spark, new_work_dir(spark, "live-quarantine"))

@@ -55,16 +55,16 @@ class JoinOutput:
             batch.unpersist()
 
 
-class CountOutput:
-    """``foreachBatch`` function of the hourly counts: commits the hours that are complete."""
+class TableOutput:
+    """``foreachBatch`` function that commits each batch's rows to one table."""
 
-    def __init__(self, root: str):
-        self.root = root
+    def __init__(self, root: str, table: str):
+        self.root, self.table = root, table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         commits = BatchCommits(batch.sparkSession, self.root)
         if not commits.is_committed(batch_id):
-            commits.write(batch_id, "hours", batch)
+            commits.write(batch_id, self.table, batch)
             commits.commit(batch_id, {})
 
 
@@ -79,6 +79,29 @@ def enriched_by_hour(released: DataFrame) -> DataFrame:
     )
 
 
+EXPIRY_SCHEMA = "id bigint, first_ts timestamp, last_ts timestamp, expires_at timestamp, cores bigint, lookups bigint"
+
+
+def silent_keys(keyed: DataFrame, ttl_seconds: int) -> DataFrame:
+    """A row for every epoch of a key once it can no longer grow.
+
+    Spark joins a row to a session that ends at the row's own time, while an epoch
+    ends for a message that comes exactly ``ttl_seconds`` after the last, so
+    the gap is a microsecond shorter.  State holds one row for each live epoch."""
+    gap = F.session_window("arrival_ts", f"{ttl_seconds * 1_000_000 - 1} microseconds")
+    epochs = keyed.groupBy(gap.alias("epoch"), "id").agg(
+        F.max("a_us").alias("last_us"), F.count_if(F.col("kind") == "core").alias("cores"), F.count_if(F.col("kind") == "lookup").alias("lookups")
+    )
+    return epochs.select(
+        "id",
+        F.col("epoch.start").alias("first_ts"),
+        F.timestamp_micros("last_us").alias("last_ts"),
+        F.timestamp_micros(F.col("last_us") + ttl_seconds * 1_000_000).alias("expires_at"),
+        "cores",
+        "lookups",
+    )
+
+
 @dataclass
 class LiveJob:
     spark: SparkSession
@@ -183,9 +206,16 @@ class LiveJob:
     def count_by_hour(self) -> None:
         """Count enriched records by hour of release, over everything the ingest
         stage has committed; an hour is written once, when it is complete."""
-        writer = enriched_by_hour(self.released()).writeStream.foreachBatch(CountOutput(f"{self.root}/hourly"))
+        writer = enriched_by_hour(self.released()).writeStream.foreachBatch(TableOutput(f"{self.root}/hourly", "hours"))
         self._run(writer, "hourly").awaitTermination()
 
+    def note_silent_keys(self) -> None:
+        """Append a row for every key that has been idle for the time to live, over
+        everything the ingest stage has committed; each epoch is written once."""
+        rows = silent_keys(self._keyed_stream(), self.ttl_seconds)
+        writer = rows.writeStream.outputMode("append").foreachBatch(TableOutput(f"{self.root}/silent", "epochs"))
+        self._run(writer, "silent").awaitTermination()
+
     def drain(self, initial_state: DataFrame | None = None) -> None:
         """End of input: let the join stage release every buffer and expire every key."""
         self.end_input()
@@ -236,6 +266,9 @@ class LiveJob:
     def hourly_counts(self) -> DataFrame:
         return self._committed(f"{self.root}/hourly", "hours", "hour timestamp, records bigint, ids bigint")
 
+    def expiries(self) -> DataFrame:
+        return self._committed(f"{self.root}/silent", "epochs", EXPIRY_SCHEMA).where("id is not null")
+
     def quarantine(self) -> DataFrame:
         from keystamp.sources.tables import FEED_SCHEMA
         from pyspark.sql import types as T

@@ -266,3 +266,29 @@ def test_late_copies_of_topic_messages_count_once(spark, workdir):
     got = read_archive(spark, workdir).select("topic", "message_id", "ordering_key", "data", F.col("publish_date").cast("string")).collect()
     want = {("core", i, k, d, str(t.date())) for i, t, k, d in rows} | {("lookup", i, k, d, str(t.date())) for i, t, k, d in rows[:2]}
     assert len(got) == len(want) and {(r[0], r[1], r[2], bytes(r[3]), r[4]) for r in got} == want
+
+
+def test_keys_that_fall_silent_are_noted_once(spark, workdir):
+    ttl = 100
+    core = '{"id":1,"color":"x","can_dance":true,"timestamp":"x"}'
+    other = '{"id":2,"serial_number":5,"timestamp":"2023-05-28T10:19:27Z"}'
+    # The third message comes a microsecond before the epoch would end, the fourth exactly at its end.
+    times = [(0, core), (40, core), (140 - 1e-6, core), (240 - 1e-6, core), (300, other), (1000, other), (1001, core)]
+    write_files(spark, f"{workdir}/in", feed_rows(times), per_file=2)
+    job = LiveJob(spark, f"{workdir}/job", ttl_seconds=ttl, lateness_seconds=10)
+    job.ingest_feed(stream_feed(spark, f"{workdir}/in/*", max_files_per_trigger=1))
+    job.note_silent_keys()
+    early = job.expiries().count()
+    job.end_input()
+    job.note_silent_keys()
+    rows = job.expiries().collect()
+    at = lambda t: round((t.replace(tzinfo=timezone.utc) - BASE).total_seconds(), 6)
+    got = sorted((r.id, at(r.first_ts), at(r.last_ts), at(r.expires_at), r.cores, r.lookups) for r in rows)
+    assert got == [
+        (1, 0, 139.999999, 239.999999, 3, 0),
+        (1, 239.999999, 239.999999, 339.999999, 1, 0),
+        (1, 1001, 1001, 1101, 1, 0),
+        (2, 300, 300, 400, 0, 1),
+        (2, 1000, 1000, 1100, 0, 1),
+    ]
+    assert early == 3
