@@ -68,6 +68,17 @@ def silent_keys_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.expiries()
 
 
+def retry_unmatched_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live second chance: every core released without a lookup, stamped by its key's next
+    lookup or given up after 30 days, once the whole feed is read and all waits are over."""
+    job = LiveJob(spark, new_work_dir(spark, "live-retry"))
+    job.ingest_feed(stream_feed(spark, table_path(folder, MIXED_FEED)))
+    job.retry_unmatched()
+    job.end_input()
+    job.retry_unmatched()
+    return job.retried()
+
+
 def quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live validation: the quarantine sink after the whole feed is read."""
     job = LiveJob(spark, new_work_dir(spark, "live-quarantine"))
@@ -85,11 +96,13 @@ def unmatched_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def state_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The live join's per-key state after the whole feed is read, before the
     end-of-input flush, read from the job's checkpoint."""
-    root = new_work_dir(spark, "live-state")
-    job = run_feed(spark, table_path(folder, MIXED_FEED), root)
-    progress = job.progress_us()
-    cutoff = (progress if progress is not None else 0) + 1
-    snap = key_state_snapshot(spark, f"{root}/_checkpoints/join", job.hold_seconds, job.ttl_seconds, cutoff)
+    return key_state(run_feed(spark, table_path(folder, MIXED_FEED), new_work_dir(spark, "live-state")))
+
+
+def key_state(job: LiveJob) -> DataFrame:
+    """The live join's per-key state just after the latest arrival it has read."""
+    cutoff = (job.progress_us() or 0) + 1
+    snap = key_state_snapshot(job.spark, f"{job.root}/_checkpoints/join", job.hold_seconds, job.ttl_seconds, cutoff)
     return snap.select(
         "id", "pending_cores", "has_lookup", "best_serial", F.timestamp_micros("expires_us").alias("expires_at")
     )

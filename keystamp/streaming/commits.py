@@ -45,13 +45,18 @@ class BatchCommits:
     def is_committed(self, batch_id: int) -> bool:
         return self._fs.exists(self._Path(self._marker(batch_id)))
 
+    def last_batch(self, before: int) -> int | None:
+        """The latest committed batch before ``before``."""
+        # Batches are numbered without gaps, so the markers are seldom listed.
+        if self.is_committed(before - 1):
+            return before - 1
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{self.root}/_commits"))]
+        numbers = [int(n) for n in names if n.removeprefix("-").isdigit()]
+        return max((n for n in numbers if n < before), default=None)
+
     def last_state(self, before: int) -> dict | None:
         """State stored with the latest committed batch before ``before``."""
-        last = before - 1
-        # Batches are numbered without gaps, so the markers are seldom listed.
-        if not self.is_committed(last):
-            names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{self.root}/_commits"))]
-            last = max((int(n) for n in names if n.isdigit() and int(n) < before), default=None)
+        last = self.last_batch(before)
         if last is None:
             return None
         stream = self._fs.open(self._Path(self._marker(last)))

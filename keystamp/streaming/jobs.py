@@ -24,6 +24,8 @@ from keystamp.streaming.archive import both_topics
 from keystamp.streaming.commits import BatchCommits
 from keystamp.streaming.ingest import CONTROL_DRAIN, KEYED_SCHEMA, FeedIngest, TopicIngest
 from keystamp.streaming.processor import OUTPUT_SCHEMA, EventTimeJoin, WallClockJoin
+from keystamp.streaming.second_chance import RETRIED_SCHEMA, SecondChance, retry_input
+from keystamp.streaming.state_reader import whole_state
 
 ENRICHED_COLUMNS = ["seq", "id", "color", "can_dance", "current_serial", "timestamp", "release_ts"]
 ALERT_COLUMNS = ["seq", "id", "arrival_ts", "release_ts"]
@@ -31,19 +33,23 @@ ALERT_COLUMNS = ["seq", "id", "arrival_ts", "release_ts"]
 # expiry, and inside the range of nanosecond timestamps.
 _DRAIN_TS = "2200-01-01 00:00:00"
 _DRAIN_BATCH = 10**11
+# Holds what a job takes over from another, before its own first batch.
+_ORIGIN_BATCH = -1
 # transformWithState keeps several state variables per operator, which only
 # the RocksDB state store supports.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class JoinOutput:
-    """``foreachBatch`` function of the join stage: commits released cores."""
+    """``foreachBatch`` function of the join stage: commits released cores.
+    ``first`` numbers its first batch, where another job has written batches before."""
 
-    def __init__(self, root: str):
-        self.root = root
+    def __init__(self, root: str, first: int = 0):
+        self.root, self.first = root, first
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         commits = BatchCommits(batch.sparkSession, self.root)
+        batch_id += self.first
         if commits.is_committed(batch_id):
             return
         batch = batch.persist()
@@ -172,6 +178,8 @@ class LiveJob:
             # However far this stage falls behind, it reads every committed file.
             .option("maxFileAge", "36500d")
             .parquet(commits.glob(table))
+            # A pandas column with gaps would round large numbers.
+            .fillna(0, ["seq", "p_us", "serial_number"])
             .withWatermark("arrival_ts", f"{self.watermark_seconds} seconds")
             for table in self.keyed_tables
         ]
@@ -180,24 +188,52 @@ class LiveJob:
             keyed = keyed.unionByName(other)
         return keyed
 
-    def released(self, initial_state: DataFrame | None = None) -> DataFrame:
+    def take_over(self, old: LiveJob) -> None:
+        """Start this new job where a stopped one ended, with all its state: known
+        lookups, held cores, messages not yet applied, and the stream's progress.
+
+        This job has a folder and a checkpoint of its own and may have another number of
+        partitions.  It adds its output to the old job's tables, and has to be given the input
+        that the old one has not read.  The old job must not run again."""
+        if len(old.keyed_tables) > 1:
+            raise ValueError("only a job over the mixed feed can be taken over")
+        commits = BatchCommits(self.spark, self.root)
+        if commits.is_committed(_ORIGIN_BATCH):
+            return
+        old.join()  # so that nothing is left between its two stages
+        out, _ = old.output()
+        last = BatchCommits(self.spark, out).last_batch(_DRAIN_BATCH)
+        commits.write(_ORIGIN_BATCH, "state", whole_state(self.spark, f"{old.root}/_checkpoints/join"))
+        first = 0 if last is None else last + 1
+        commits.commit(_ORIGIN_BATCH, {"progress_us": old.progress_us(), "out": out, "first": first})
+
+    def output(self) -> tuple[str, int]:
+        """Folder of the join stage's tables, and the number of its first batch there."""
+        origin = BatchCommits(self.spark, self.root).last_state(_ORIGIN_BATCH + 1)
+        return (origin["out"], origin["first"]) if origin else (f"{self.root}/out", 0)
+
+    def released(self, initial_state: DataFrame | None = None, keyed: DataFrame | None = None) -> DataFrame:
         """The released cores as a stream.  In event time ``release_ts`` is the
-        event time of its rows, for stateful operators that follow."""
+        event time of its rows, for stateful operators that follow.  ``keyed`` is
+        the stream of keyed records, where the caller uses it too."""
         if len(self.keyed_tables) > 1:
             policy = self.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy", "min")
             if policy.lower() != "min":
                 raise ValueError("the join stage needs spark.sql.streaming.multipleWatermarkPolicy=min")
-        grouped = self._keyed_stream().groupBy("id")
+        grouped = (self._keyed_stream() if keyed is None else keyed).groupBy("id")
         if self.clock == "event":
             processor, mode, event_time = EventTimeJoin(self.hold_seconds, self.ttl_seconds), "EventTime", "release_ts"
         else:
             processor, mode, event_time = WallClockJoin(self.hold_seconds, self.ttl_seconds), "ProcessingTime", ""
+        commits = BatchCommits(self.spark, self.root)
+        if initial_state is None and commits.is_committed(_ORIGIN_BATCH):
+            initial_state = self.spark.read.parquet(commits.table_path("state", _ORIGIN_BATCH))
         init = initial_state.groupBy("id") if initial_state is not None else None
         return grouped.transformWithStateInPandas(processor, OUTPUT_SCHEMA, "append", mode, init, event_time)
 
     def join(self, initial_state: DataFrame | None = None, wait: bool = True, continuous: bool = False):
         """Run the join stage over everything the ingest stage has committed."""
-        writer = self.released(initial_state).writeStream.foreachBatch(JoinOutput(f"{self.root}/out"))
+        writer = self.released(initial_state).writeStream.foreachBatch(JoinOutput(*self.output()))
         q = self._run(writer, "join", trigger_once=not continuous)
         if wait and not continuous:
             q.awaitTermination()
@@ -209,6 +245,16 @@ class LiveJob:
         writer = enriched_by_hour(self.released()).writeStream.foreachBatch(TableOutput(f"{self.root}/hourly", "hours"))
         self._run(writer, "hourly").awaitTermination()
 
+    def retry_unmatched(self, wait_seconds: int | None = None) -> None:
+        """Stamp each core that was released unmatched with its key's next lookup, or give it
+        up after ``wait_seconds`` (the time to live by default), over everything the ingest
+        stage has committed; each core is written once."""
+        keyed = self._keyed_stream()
+        rows = retry_input(self.released(keyed=keyed), keyed).groupBy("id")
+        processor = SecondChance(self.ttl_seconds if wait_seconds is None else wait_seconds)
+        retried = rows.transformWithStateInPandas(processor, RETRIED_SCHEMA, "append", "EventTime")
+        self._run(retried.writeStream.foreachBatch(TableOutput(f"{self.root}/retried", "cores")), "retried").awaitTermination()
+
     def note_silent_keys(self) -> None:
         """Append a row for every key that has been idle for the time to live, over
         everything the ingest stage has committed; each epoch is written once."""
@@ -255,17 +301,20 @@ class LiveJob:
         from pyspark.sql import types as T
 
         cols = T.StructType([schema[c] for c in ENRICHED_COLUMNS] + [schema["from_history"]])
-        return self._committed(f"{self.root}/out", "enriched", cols)
+        return self._committed(self.output()[0], "enriched", cols)
 
     def alerts(self) -> DataFrame:
         from pyspark.sql import types as T
 
         cols = T.StructType([OUTPUT_SCHEMA[c] for c in ALERT_COLUMNS])
-        return self._committed(f"{self.root}/out", "alerts", cols)
+        return self._committed(self.output()[0], "alerts", cols)
 
     def hourly_counts(self) -> DataFrame:
         return self._committed(f"{self.root}/hourly", "hours", "hour timestamp, records bigint, ids bigint")
 
+    def retried(self) -> DataFrame:
+        return self._committed(f"{self.root}/retried", "cores", RETRIED_SCHEMA)
+
     def expiries(self) -> DataFrame:
         return self._committed(f"{self.root}/silent", "epochs", EXPIRY_SCHEMA).where("id is not null")
 

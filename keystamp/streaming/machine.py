@@ -44,19 +44,21 @@ META_DDL = (
     "started BOOLEAN, first_seen BOOLEAN, deadline BIGINT, moved BOOLEAN, last_a BIGINT, "
     "best_p BIGINT, best_a BIGINT, best_src INT, best_seq BIGINT, best_serial BIGINT"
 )
+META_FIELDS = [part.split()[0] for part in META_DDL.split(", ")]
 # What every key has in one value: the flags above, the registered timer, the
 # latest held cores and messages not yet applied.  Further ones lie outside:
 # ``stored`` counts the cores, ``slots`` lists the spans of time with messages,
 # each with its number of parts and its first arrival.
-_MESSAGE_STRUCT = (
+MESSAGE_STRUCT = (
     "STRUCT<a: BIGINT, src: INT, seq: BIGINT, kind: INT, payload: BIGINT, serial: BIGINT, "
     "color: STRING, can_dance: BOOLEAN, ts: STRING>"
 )
+SLOTS = "ARRAY<STRUCT<slot: BIGINT, parts: INT, first: BIGINT>>"
 STATE_DDL = (
-    f"{META_DDL}, timer BIGINT, buffer ARRAY<{_MESSAGE_STRUCT}>, pending ARRAY<{_MESSAGE_STRUCT}>, "
-    "stored BIGINT, slots ARRAY<STRUCT<slot: BIGINT, parts: INT, first: BIGINT>>"
+    f"{META_DDL}, timer BIGINT, buffer ARRAY<{MESSAGE_STRUCT}>, pending ARRAY<{MESSAGE_STRUCT}>, "
+    f"stored BIGINT, slots {SLOTS}"
 )
-PART_DDL = f"messages ARRAY<{_MESSAGE_STRUCT}>"
+PART_DDL = f"messages ARRAY<{MESSAGE_STRUCT}>"
 
 
 @dataclass

@@ -14,13 +14,14 @@ deadline or its expiry.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from keystamp.streaming.machine import CORE, LOOKUP, MESSAGE_DDL, META_DDL, PART_DDL, STATE_DDL, KeyMachine, Message
+from keystamp.streaming.machine import CORE, LOOKUP, MESSAGE_DDL, META_DDL, META_FIELDS, PART_DDL, STATE_DDL, KeyMachine, Message
 
 # Held cores, and waiting messages, that a key keeps in its own value.
 MOST_INLINE = 256
@@ -86,6 +87,20 @@ def released_frame(key, released) -> pd.DataFrame:
     return frame
 
 
+def restore_parts(m: KeyMachine, parts: pd.DataFrame) -> None:
+    """Add rows ``part, value`` of a key's saved state to its machine."""
+    for part, text in zip(parts["part"], parts["value"]):
+        value = json.loads(text)
+        if part == "flags":
+            flags = KeyMachine.restore(m.hold, m.ttl_us, [value.get(name) for name in META_FIELDS], [], [])
+            m.started, m.first_seen, m.deadline, m.moved = flags.started, flags.first_seen, flags.deadline, flags.moved
+            m.last_a, m.best = flags.last_a, flags.best
+        elif part == "held":
+            m.buffer.append(Message(**value))
+        else:
+            m.pending.append(Message(**value))
+
+
 class HeldCores:
     """The cores of an open buffer: the latest, and those already in list state,
     which are read at the release only."""
@@ -118,9 +133,12 @@ class HeldCores:
 class WaitingMessages:
     """Messages that event time has not passed, in parts of map state by slot."""
 
-    def __init__(self, slots: list, state):
+    def __init__(self, slots: list, state, slot_us: int = SLOT_US):
         self.slots = {slot: (parts, first) for slot, parts, first in slots}
-        self.state = state
+        self.state, self.slot_us = state, slot_us
+
+    def entries(self) -> list[tuple]:
+        return [(slot, *entry) for slot, entry in self.slots.items()]
 
     def first(self) -> int | None:
         return min((first for _, first in self.slots.values()), default=None)
@@ -129,7 +147,7 @@ class WaitingMessages:
         """Write one more part to each slot; earlier parts are not read."""
         by_slot: dict[int, list[Message]] = {}
         for m in messages:
-            by_slot.setdefault(m.a // SLOT_US, []).append(m)
+            by_slot.setdefault(m.a // self.slot_us, []).append(m)
         for slot, own in by_slot.items():
             first = min(m.a for m in own)
             parts, earlier = self.slots.get(slot, (0, first))
@@ -144,7 +162,7 @@ class WaitingMessages:
             for part in range(parts):
                 messages.extend(Message(*t) for t in self.state.getValue((slot, part))[0])
                 self.state.removeKey((slot, part))
-            yield min(limit_us, (slot + 1) * SLOT_US), messages
+            yield min(limit_us, (slot + 1) * self.slot_us), messages
 
 
 class EventTimeJoin(StatefulProcessor):
@@ -190,8 +208,7 @@ class EventTimeJoin(StatefulProcessor):
             waiting.add(m.pending)
             m.pending = []
         latest = [[x.as_tuple() for x in part] for part in (m.buffer.latest, m.pending)]
-        slots = [(slot, *entry) for slot, entry in waiting.slots.items()]
-        self.state.update((*m.meta(), wake, *latest, m.buffer.stored, slots))
+        self.state.update((*m.meta(), wake, *latest, m.buffer.stored, waiting.entries()))
 
     def _step(self, key, new_messages, timer_values, fired: int | None = None) -> Iterator[pd.DataFrame]:
         m, waiting, timer = self._load()
@@ -223,8 +240,13 @@ class EventTimeJoin(StatefulProcessor):
         return self._step(key, [], timerValues, expiredTimerInfo.getExpiryTimeInMs())
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Start a key from lookups of the history, or from its rows of
+        :func:`~keystamp.streaming.state_reader.whole_state`.  A key's rows may come in several frames."""
         m, waiting, timer = self._load()
-        m.pending.extend(messages_from_frame(initialState))
+        if "part" in initialState:
+            restore_parts(m, initialState)
+        else:
+            m.pending.extend(messages_from_frame(initialState))
         self._save(m, waiting, timer)
 
     def close(self) -> None:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keystamp.streaming.machine import META_DDL, KeyMachine
+from keystamp.streaming.machine import META_FIELDS, KeyMachine
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -37,7 +38,7 @@ def _snapshot_partition(hold: int, ttl_us: int, cutoff_us: int):
             out = {f.name: [] for f in _ARROW}
             for r in batch.to_pylist():
                 v = r["state"]
-                meta = tuple(v[f] for f in _META_FIELDS)
+                meta = tuple(v[f] for f in META_FIELDS)
                 buffer = [tuple(m.values()) for m in (v["buffer"] or [])]
                 pending = [tuple(m.values()) for m in (v["pending"] or [])]
                 buffer += [tuple(m.values()) for m in (r["held"] or [])]
@@ -53,7 +54,37 @@ def _snapshot_partition(hold: int, ttl_us: int, cutoff_us: int):
     return run
 
 
-_META_FIELDS = [part.split()[0] for part in META_DDL.split(", ")]
+def whole_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """All that the live join knows, read from its checkpoint, to start another job from.
+
+    Rows ``id, part, value``: a key's ``flags``, and one row for each ``held`` core and each
+    message ``waiting`` for event time.  Values are JSON objects."""
+    read = lambda name: spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+    key, state = F.col("key.id").alias("id"), read("state")
+    flags = state.select(key, F.lit("flags").alias("part"), F.struct(*[F.col(f"value.{f}").alias(f) for f in META_FIELDS]).alias("value"))
+    rows = [
+        flags,
+        state.select(key, F.lit("held").alias("part"), F.explode("value.buffer").alias("value")),
+        state.select(key, F.lit("waiting").alias("part"), F.explode("value.pending").alias("value")),
+        read("held").select(key, F.lit("held").alias("part"), F.col("list_element").alias("value")),
+        read("waiting").select(key, F.lit("waiting").alias("part"), F.explode("user_map_value.messages").alias("value")),
+    ]
+    texts = [r.withColumn("value", F.to_json("value")) for r in rows]
+    return reduce(DataFrame.unionByName, texts)
+
+
+STATE_COLUMNS = ["pending_cores", "has_lookup", "best_serial", "expires_at"]
+
+
+def state_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """What to change in a copy of the per-key state so that it follows: one row for every
+    ``id`` that was ``added``, ``updated`` or ``removed`` between two snapshots, with its old and new values.
+    Keys are unique in each snapshot; null equals null."""
+    old, new = F.struct(*STATE_COLUMNS).alias("old"), F.struct(*STATE_COLUMNS).alias("new")
+    both = earlier.select("id", old).join(later.select("id", new), "id", "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("updated")
+    values = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in STATE_COLUMNS]
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("id", change.alias("change"), *values)
 
 
 def key_state_snapshot(
