@@ -236,7 +236,7 @@ def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
 
         for batch in batches:
             cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            holds, spans = cols.get("hold"), cols.get("span")
+            holds, spans, carried = cols.get("hold"), cols.get("span"), cols.get("carried")
             apart = holds or spans
             for i in range(batch.num_rows):
                 key = cols["id"][i] if apart is None else (apart[i], cols["id"][i])
@@ -263,6 +263,12 @@ def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
                         best = cols["best"][i]
                         st["epoch"], st["last_a"], st["final"] = cols["epoch"][i], cols["last_a"][i], cols["final"][i]
                         st["best"], st["first_seen"] = best and tuple(best.values())[1:], best is not None
+                    if carried is not None and carried[i] is not None:
+                        st.update(carried[i])
+                        st["best"] = st["best"] and tuple(st["best"].values())
+                        st["first_seen"] = st["best"] is not None
+                        st["opener"] = st["opener"] and tuple(st["opener"].values())
+                        st["buffer"] = [tuple(s.values()) for s in st["buffer"] or []]
                 # A due buffer is released before any message at or after its deadline.
                 if st["deadline"] is not None and sec >= st["deadline"]:
                     release()
@@ -317,6 +323,7 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
     (in seconds), which runs several holds over one slot aggregation.  When it has
     a ``span`` column, each ``(span, id)`` is walked separately from the state in
     ``epoch``, ``last_a`` and ``best``; see :mod:`keystamp.operators.busy_keys`.
+    A ``carried`` column holds the state that a key goes on from; see :func:`resume_slots`.
     """
     from keystamp.session import ship_package
 
@@ -333,6 +340,37 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
     return ordered.mapInArrow(_walk_partition(hold, ttl_us, to_arrow_schema(schema)), schema)
 
 
+def state_after(walked: DataFrame, end_s: int, settings: JoinSettings) -> DataFrame:
+    """What a later walk needs to go on from ``walked``, whose input ends at second
+    ``end_s``: ``id`` and ``carried``, the epoch, its last arrival and best lookup, and the
+    buffer that is still open.  Keys that have expired by then are left out."""
+    held = walked.where((F.col("row_type") == "slot") & (F.col("release_sec") > end_s))
+    # One buffer for each key, of at most one slot for each second of two holds.
+    held = held.groupBy("id").agg(
+        F.any_value("release_sec").alias("deadline"),
+        F.any_value("open_sec").alias("open_sec"),
+        F.any_value("moved").alias("moved"),
+        F.any_value(F.struct("opener_a", F.lit(SOURCE_FEED).alias("src"), "opener_seq")).alias("opener"),
+        F.sort_array(F.collect_list(F.struct("sec", "cores", "core_offset"))).alias("buffer"),
+    )
+    best = F.struct("best_payload", "best_a", "best_src", "best_seq", "best_serial")
+    state = walked.where(F.col("row_type") == "state").select(
+        "id", "epoch", "last_a", F.when(F.col("best_a").isNotNull(), best).alias("best")
+    )
+    alive = F.col("last_a") + settings.ttl_seconds * _MICROS > end_s * _MICROS
+    fields = ["epoch", "last_a", "best", "deadline", "open_sec", "moved", "opener", "buffer"]
+    return state.join(held, "id", "left").where(alive | F.col("deadline").isNotNull()).select("id", F.struct(*fields).alias("carried"))
+
+
+def resume_slots(slot_rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Slots for a walk that goes on from ``state`` (see :func:`state_after`).  Each key
+    starts with an empty slot at its last arrival, so keys without new messages are walked too."""
+    last = F.col("carried.last_a")
+    first = state.select("id", _cut_second(last).alias("sec"), last.alias("a_min"), last.alias("a_max"),
+                         F.lit(0).alias("n_core"), F.lit(0).alias("n_lookup"), "carried")
+    return slot_rows.unionByName(first, allowMissingColumns=True)
+
+
 def _seconds_ts(col):
     return F.timestamp_seconds(col)
 

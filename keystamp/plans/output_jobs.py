@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystamp.config import JoinSettings
-from keystamp.functions.calendar import utc_hour
+from keystamp.functions.calendar import utc_date, utc_hour
 from keystamp.operators import buffered, records
 from keystamp.plans.common import decoded
 from keystamp.plans.replay_jobs import ENRICHED_COLUMNS
 from keystamp.session import checkpoint_root, new_work_dir
 from keystamp.sources import read_feed
+from keystamp.sources.days import publish_days
 from keystamp.sources.sinks import write_json_lines, write_table
 
 ALERT_COLUMNS = ["seq", "id", "arrival_ts", "release_ts"]
@@ -80,6 +81,13 @@ def split_feed(spark: SparkSession, folder: str) -> DataFrame:
     return split_by_kind(spark, folder, new_work_dir(spark, "split"))
 
 
+def publish_enriched(keyed: DataFrame, table: str, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Publish the buffered join's rows to ``table``, split by UTC day of release.
+    Only days that differ from what the table holds are written; returns the changes by day."""
+    rows = buffered.enrich_buffered(keyed, settings).select(*ENRICHED_COLUMNS, utc_date(F.col("release_ts")).alias("day"))
+    return publish_days(rows, table, ["seq", "current_serial", "release_ts"])
+
+
 def enriched_json(enriched: DataFrame) -> DataFrame:
     """Enriched records as JSON object text with nulls written as JSON null."""
     body = F.to_json(
