@@ -10,7 +10,8 @@ stretch agrees in at least four of five words.  An overlap also counts when four
 fifths of the whole item match, wherever the replaced words stand.
 
 Words are runs of letters and digits in lower case.  Items shorter than the
-shortest mask are too common to be told from ordinary text and are left out.
+shortest mask count only where all their words match.  Those of fewer than
+``SHORTEST_ITEM`` words can't be told from ordinary text and are left out.
 Null and empty texts match nothing; equal items are reported for each item id.
 """
 
@@ -28,6 +29,7 @@ from keystamp.llm.words import WordHasher, mixed, slices
 from keystamp.session import new_work_dir, ship_package
 
 MASKS = ("110110101", "111001011", "10110111")
+SHORTEST_ITEM = 5
 LEAST_WORDS = 13
 SIMILARITY = 0.8
 CONTEXT = 64  # words kept on either side of a seed, more where an item is longer
@@ -35,13 +37,20 @@ FILTER_BITS = 22  # of places in the seed filter that every task gets: 4 MB what
 FILTER_SHIFTS = (0, 21, 42)  # a seed's three places in the filter
 
 
-def seeds(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def item_masks(size: int) -> tuple[str, ...]:
+    """Masks for an item of ``size`` words; a short one is a seed as a whole."""
+    if size >= min(map(len, MASKS)):
+        return MASKS
+    return ("1" * size,) if size >= SHORTEST_ITEM else ()
+
+
+def seeds(words: np.ndarray, first: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """(seed, word number) for every mask at every place that fits in its text."""
     stop = np.repeat(first[1:], np.diff(first))
-    found, places = [], []
-    for number, mask in enumerate(MASKS):
+    found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for mask in masks:
         at = np.flatnonzero(np.arange(len(words)) + len(mask) <= stop)
-        total = np.full(len(at), number + 1, np.uint64)
+        total = np.full(len(at), int(mask, 2), np.uint64)
         for offset, on in enumerate(mask):
             if on == "1":
                 total = total * np.uint64(0x9E3779B97F4A7C15) + words[at + offset]
@@ -63,7 +72,7 @@ def benchmark_items(items: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 words = hasher(batch.column("text").slice(i, 1)).hashes
-                found, places = seeds(words, np.array([0, len(words)]))
+                found, places = seeds(words, np.array([0, len(words)]), item_masks(len(words)))
                 pairs = pa.StructArray.from_arrays([_longs(found), pa.array(places.astype(np.int32))], names=["seed", "place"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("item_key").slice(i, 1), _one_list(_longs(words)), _one_list(pairs)],
@@ -78,7 +87,7 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def seed_regions(docs: DataFrame, wanted: np.ndarray, context: int = CONTEXT) -> DataFrame:
+def seed_regions(docs: DataFrame, wanted: np.ndarray, context: int = CONTEXT, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """Stretches of documents, ``context`` words around seeds that pass the filter
     ``wanted``: (doc_id, text_key, origin: number of the first word, words, seeds)."""
     spark = docs.sparkSession
@@ -91,7 +100,7 @@ def seed_regions(docs: DataFrame, wanted: np.ndarray, context: int = CONTEXT) ->
             for low, high in slices(whole.column("text")):
                 batch = whole.slice(low, high - low)
                 w = hasher(batch.column("text"))
-                found, places = seeds(w.hashes, w.first)
+                found, places = seeds(w.hashes, w.first, masks)
                 for shift in FILTER_SHIFTS:
                     hit = keep[(found >> np.uint64(shift) & np.uint64(len(keep) - 1)).astype(np.int64)]
                     found, places = found[hit], places[hit]
@@ -127,6 +136,8 @@ def seed_regions(docs: DataFrame, wanted: np.ndarray, context: int = CONTEXT) ->
 
 def least_matches(size: int) -> int:
     """Matching words that a stretch needs for an item of ``size`` words."""
+    if item_masks(size) != MASKS:
+        return size
     return min(LEAST_WORDS, int(np.ceil(SIMILARITY * size)))
 
 
@@ -163,7 +174,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted[taken.to_numpy(np.int64)] = True
     # A region must hold all of an item around any of its seeds.
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    seed_regions(docs, wanted, max(CONTEXT, longest)).write.parquet(f"{work}/regions")
+    short = items.select(F.size("words").alias("n")).where(F.col("n") < min(map(len, MASKS))).distinct().collect()
+    masks = MASKS + tuple(mask for n in sorted(r.n for r in short) for mask in item_masks(n))
+    seed_regions(docs, wanted, max(CONTEXT, longest), masks).write.parquet(f"{work}/regions")
     regions = spark.read.parquet(f"{work}/regions")
     region = ["doc_id", "text_key", "origin"]
     pairs = (

@@ -337,3 +337,17 @@ def test_thresholds_equal_those_of_sorted_scores():
 def test_word_count_matches_its_pattern(docs):
     got = docs.select("text", mixing.word_count(F.col("text")).alias("n")).collect()
     assert all(r.n == len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in got)
+
+
+def test_short_benchmark_items_match_as_a_whole(spark):
+    items = spark.createDataFrame([(1, "Where do otters sleep?"), (2, "Where do sea otters sleep?"), (3, "one two three four five six seven")], "item_id long, text string")
+    texts = [
+        (1, "They asked: where do sea otters sleep, and why"),
+        (2, "where do sea lions sleep"),
+        (3, "where do otters sleep"),  # too short to be told from ordinary text
+        (4, "zero one two three four five six seven eight"),
+        (5, "one two three four five six"),
+        (6, None),
+    ]
+    leaks = contamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.n_words, r.first_word) for r in leaks} == {(1, 2, 5, 2), (4, 3, 7, 1)}
