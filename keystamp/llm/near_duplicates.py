@@ -11,10 +11,10 @@ there.  Nodes with one document end.  Small nodes, and larger ones whose
 documents mostly stay together and so are alike throughout, are compared
 exhaustively on the full sets.  Independent trees repeat this.
 
-Nodes that stay large hold documents with a long common part.  Their members
-are first linked through a few of them, and then every pair that is not linked
-yet is found by an exact join: two sets as similar as the threshold share one
-of their rarest shingles.
+Nodes that stay large, in documents or in bytes, are too much for one task.
+Their members are first linked through a few of them, and then every pair that
+is not linked yet is found by an exact join: two sets as similar as the
+threshold share one of their rarest shingles.
 
 Equal sets are one class from the start, and a node's comparison returns links
 to the smallest member of each linked group instead of all pairs.
@@ -33,6 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,7 @@ TREES = 8
 SECOND_CHILD = 100 / SIMILAR - 1
 SMALL = 200
 LARGE = 4000
+HEAVY = 32 << 20  # bytes of text that one comparison may hold, however few the documents
 DEPTH = 24
 NO_ID = 2**62
 COUNT_BITS = 22  # of places in which shingles are counted, to tell rare ones: 16 MB however many there are
@@ -90,7 +92,7 @@ def vertex_of(doc_id: str, text: str) -> Column:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) -> (doc_id, text_key, n_shingles, set_key, mins);
+    """``docs`` (doc_id, text) -> (doc_id, text_key, n_bytes, n_shingles, set_key, mins);
     the last two are null for empty sets."""
     ship_package(docs.sparkSession)
 
@@ -108,15 +110,16 @@ def signatures(docs: DataFrame) -> DataFrame:
                     [
                         batch.column("doc_id"),
                         batch.column("text_key"),
+                        pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64()),
                         pa.array(sizes),
                         pa.array(keys, pa.binary()),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(mins.ravel().view(np.int32))),
                     ],
-                    names=["doc_id", "text_key", "n_shingles", "set_key", "mins"],
+                    names=["doc_id", "text_key", "n_bytes", "n_shingles", "set_key", "mins"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sign, "doc_id long, text_key long, n_shingles long, set_key binary, mins array<int>"
+        sign, "doc_id long, text_key long, n_bytes long, n_shingles long, set_key binary, mins array<int>"
     )
 
 
@@ -134,18 +137,21 @@ def _branches() -> Column:
 
 
 def candidate_nodes(classes: DataFrame, work: str) -> DataFrame:
-    """Branch ``classes`` (vertex, mins) until every node can be compared:
+    """Branch ``classes`` (vertex, n_bytes, mins) until every node can be compared:
     (node, vertex, crowded), each distinct group of documents once.  Nodes that
     stay large are ``crowded``: their comparison does not meet all pairs."""
     spark = classes.sparkSession
     roots = F.explode(F.array(*[_child(F.lit(-1 - t).cast("long"), F.lit(t)) for t in range(TREES)]))
-    rows = classes.select("vertex", roots.alias("node"), F.lit(None).cast("long").alias("above"))
+    rows = classes.select("vertex", "n_bytes", roots.alias("node"), F.lit(None).cast("long").alias("above"))
     done = []
     for depth in range(DEPTH):
         rows.write.parquet(f"{work}/rows-{depth}")
         rows = spark.read.parquet(f"{work}/rows-{depth}")
         sizes = rows.groupBy("node").agg(
-            F.count("*").alias("n"), F.max("above").alias("above"), F.sum(F.xxhash64("vertex").cast("decimal(38,0)")).alias("members")
+            F.count("*").alias("n"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.max("above").alias("above"),
+            F.sum(F.xxhash64("vertex").cast("decimal(38,0)")).alias("members"),
         )
         alike = (F.col("n") <= LARGE) & (2 * F.col("n") >= F.col("above"))
         last = F.lit(depth == DEPTH - 1)
@@ -153,7 +159,9 @@ def candidate_nodes(classes: DataFrame, work: str) -> DataFrame:
         sizes = sizes.where("n > 1").withColumn("ready", ready)
         sizes.write.parquet(f"{work}/sizes-{depth}")
         sizes = spark.read.parquet(f"{work}/sizes-{depth}")
-        done.append(rows.join(sizes.where("ready").select("node", "n", "members"), "node").select("node", "vertex", "n", "members"))
+        blocks = F.ceil(F.greatest(F.col("n") / LARGE, F.col("n_bytes") / HEAVY)).alias("blocks")
+        ended = sizes.where("ready").select("node", "n", "members", blocks)
+        done.append(rows.select("node", "vertex").join(ended, "node"))
         large = sizes.where("not ready").select("node", "n")
         if large.isEmpty():
             break
@@ -161,25 +169,25 @@ def candidate_nodes(classes: DataFrame, work: str) -> DataFrame:
             rows.select("node", "vertex")
             .join(large, "node")
             .join(classes, "vertex")
-            .select("vertex", F.explode(_branches()).alias("node"), F.col("n").alias("above"))
+            .select("vertex", "n_bytes", F.explode(_branches()).alias("node"), F.col("n").alias("above"))
         )
     found = done[0]
     for more in done[1:]:
         found = found.union(more)
     # Trees often end in the same group; its members tell it apart.
-    found = found.select(F.xxhash64("members", "n").alias("node"), "vertex", "n").distinct()
-    # Nodes that stay large to the end are compared in blocks, each with the node's
+    found = found.select(F.xxhash64("members", "n").alias("node"), "vertex", "blocks").distinct()
+    # Nodes that are too large to the end are compared in blocks, each with the node's
     # smallest member, which links near copies; crowded_links finds what is left.
-    blocks = F.ceil(F.col("n") / LARGE)
+    blocks = F.col("blocks")
     pivot = F.col("vertex") == F.col("pivot")
-    pivots = found.where(F.col("n") > LARGE).groupBy("node").agg(F.min("vertex").alias("pivot"))
+    pivots = found.where("blocks > 1").groupBy("node").agg(F.min("vertex").alias("pivot"))
     split = found.join(pivots, "node", "left").withColumn(
         "block",
         F.explode(
             F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("vertex"), blocks)))
         ),
     )
-    return split.select(F.xxhash64("node", "block").alias("node"), "vertex", (F.col("n") > LARGE).alias("crowded"))
+    return split.select(F.xxhash64("node", "block").alias("node"), "vertex", (blocks > 1).alias("crowded"))
 
 
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
@@ -326,10 +334,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     vertex = F.coalesce("doc_id", NO_ID + F.shiftrightunsigned("text_key", 3))
     signed = signed.withColumn("vertex", vertex)
     signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min("vertex").alias("vertex"), F.min_by("text_key", "vertex").alias("text_key"), F.first("mins").alias("mins")
+        F.min("vertex").alias("vertex"), F.min_by("text_key", "vertex").alias("text_key"), F.max("n_bytes").alias("n_bytes"), F.first("mins").alias("mins")
     ).write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
-    candidate_nodes(classes.select("vertex", "mins"), work).write.parquet(f"{work}/nodes")
+    candidate_nodes(classes.select("vertex", "n_bytes", "mins"), work).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
 
     def with_texts(vertices: DataFrame) -> DataFrame:

@@ -167,6 +167,24 @@ def test_pairs_in_crowds_with_a_common_part(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want))
 
 
+def test_groups_of_few_long_texts_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HEAVY", 20_000)
+    sizes = []
+    compare = near_duplicates.confirmed_links
+
+    def watched(texts):
+        sizes.extend(r.n for r in texts.groupBy("node").agg(F.sum(F.octet_length("text")).alias("n")).collect())
+        return compare(texts)
+
+    monkeypatch.setattr(near_duplicates, "confirmed_links", watched)
+    words = prose(50, 900).split()
+    # Neighbours are similar, the first and the last are not.
+    rows = [(i, " ".join([f"new{k}" for k in range(12 * i)] + words[12 * i :])) for i in range(30)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert max(sizes) < 60_000 < sum(len(t) for _, t in rows)
+
+
 def test_components(spark):
     r = random.Random(4)
     links = [(r.randrange(300), r.randrange(300)) for _ in range(220)] + [(500 + i, 501 + i) for i in range(30)]
