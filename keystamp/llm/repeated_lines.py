@@ -6,7 +6,7 @@ Units are normalised (lower case, single spaces) and compared by a 128-bit diges
 Of equal units the one in the document with the smallest id, and there the
 first, stays; the others go.  Units of fewer than ``least_words`` words always
 stay: short phrases recur by chance.  A long line of short sentences goes as a
-whole.
+whole.  A line end goes with its line, unless a full stop, ``!`` or ``?`` stands before it.
 
 Offsets are code points of the original text.  Null and empty texts have no
 units.  Rows that share an id rank alike: a unit that is earliest in both stays
