@@ -109,26 +109,25 @@ def _start(texts: list[np.ndarray], toxic: np.ndarray) -> Classifier:
 
 
 def train(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) -> Classifier:
-    """Fit on word hashes of each text and its label (0 or 1).  ``toxic_share`` is
+    """Fit on the ``word_rows`` of each text and its label (0 or 1).  ``toxic_share`` is
     the class's share among all labelled rows, which the sample may not keep."""
     toxic_share = np.clip(toxic_share, 1e-3, 1 - 1e-3)
     if not len(texts):
         model = _start([], toxic)
         model.weights[:] = [*[0] * (len(model.weights) - 1), np.log(toxic_share / (1 - toxic_share))]
         return model
-    laid = [word_rows(t, np.array([0, len(t)]))[0] for t in texts]
-    model = _start(laid, toxic)
+    model = _start(texts, toxic)
     dense = [*model.filters, model.bias, model.weights]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in dense]
     random, step = np.random.default_rng(6), 0
     for _ in range(EPOCHS):
-        order = random.permutation(len(laid))
+        order = random.permutation(len(texts))
         for at in range(0, len(order), BATCH):
             batch = order[at : at + BATCH]
             step += 1
             slopes = [np.zeros_like(p) for p in dense]
-            rows = np.concatenate([laid[i] for i in batch], 1)
-            ends = np.cumsum([laid[i].shape[1] for i in batch])
+            rows = np.concatenate([texts[i] for i in batch], 1)
+            ends = np.cumsum([texts[i].shape[1] for i in batch])
             answers = model.answers(rows)
             best = np.array([[a + answer[a:b].argmax(0) for a, b in zip(np.append(0, ends[:-1]), ends)] for answer in answers])
             pooled = np.concatenate([np.take_along_axis(a, b, 0) for a, b in zip(answers, best)], 1) + model.bias
@@ -157,8 +156,9 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) -> Cla
     return model
 
 
-def _hashed_words(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with the array ``words`` in place of the text."""
+def _laid_out(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with the text's ``word_rows``, one after the
+    other in the array ``words``, in its place."""
     ship_package(docs.sparkSession)
     rest = [f for f in docs.schema if f.name != "text"]
 
@@ -166,11 +166,12 @@ def _hashed_words(docs: DataFrame) -> DataFrame:
         hasher = WordHasher(keep_punctuation=False)
         for batch in batches:
             w = hasher(batch.column("text"))
-            words = pa.ListArray.from_arrays(pa.array(w.first.astype(np.int32)), pa.array(w.hashes.view(np.int64)))
+            laid = [word_rows(w.hashes[a:b], np.array([0, b - a]))[0].ravel() for a, b in zip(w.first[:-1], w.first[1:])]
+            words = pa.array(laid, pa.list_(pa.int32()))
             names = [f.name for f in rest]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], words], names=[*names, "words"])
 
-    schema = T.StructType([*rest, T.StructField("words", T.ArrayType(T.LongType()))])
+    schema = T.StructType([*rest, T.StructField("words", T.ArrayType(T.IntegerType()))])
     return docs.withColumn("text", F.lower("text")).mapInArrow(read, schema)
 
 
@@ -190,8 +191,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     sized = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size")).join(labels, "doc_id")
     chosen = _sample(sized, 1, TOXIC_ROWS).union(_sample(sized, 0, CLEAN_ROWS))
     # At most TOXIC_ROWS + CLEAN_ROWS ids.
-    rows = _hashed_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).orderBy("doc_id").toArrow()
-    texts = [np.asarray(w.values).view(np.uint64) for w in rows["words"]]
+    rows = _laid_out(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).orderBy("doc_id").toArrow()
+    # Views of the table that Spark sent; the driver holds the words once.
+    texts = [np.asarray(w.values).reshape(2, -1) for w in rows["words"]]
     return train(texts, np.asarray(rows["toxic"]).astype(np.int64), share or 0)
 
 
