@@ -148,7 +148,7 @@ def slots(messages: DataFrame) -> DataFrame:
     )
 
 
-def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
+def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema, with_slots: bool = True):
     """The per-key state machine over time-ordered slots of one partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +208,8 @@ def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
             for sec, n, offset in st["buffer"]:
                 total += n
                 since_open += n * (sec - st["open_sec"]) * _MICROS + offset
-                emit("slot", sec, cores=n, core_offset=offset, **common)
+                if with_slots:
+                    emit("slot", sec, cores=n, core_offset=offset, **common)
             emit("buffer", st["open_sec"], cores=total, core_offset=since_open, **common)
             st["deadline"] = None
             st["buffer"] = []
@@ -312,7 +313,7 @@ def _walk_partition(hold: int, ttl_us: int, schema: pa.Schema):
     return run
 
 
-def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
+def walk(slot_rows: DataFrame, settings: JoinSettings, with_slots: bool = True) -> DataFrame:
     """Run the per-key state machine over slots.
 
     Returns rows of three types: ``slot`` (a core slot with its buffer's
@@ -324,6 +325,7 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
     a ``span`` column, each ``(span, id)`` is walked separately from the state in
     ``epoch``, ``last_a`` and ``best``; see :mod:`keystamp.operators.busy_keys`.
     A ``carried`` column holds the state that a key goes on from; see :func:`resume_slots`.
+    Without ``with_slots`` the rows of type ``slot`` are left out, for callers that need buffers only.
     """
     from keystamp.session import ship_package
 
@@ -337,7 +339,7 @@ def walk(slot_rows: DataFrame, settings: JoinSettings) -> DataFrame:
     else:
         ordered = slot_rows.repartition("id").sortWithinPartitions("id", "sec")
     schema = walk_schema(slot_rows.schema["id"].dataType, slot_rows.schema["bl_serial"].dataType)
-    return ordered.mapInArrow(_walk_partition(hold, ttl_us, to_arrow_schema(schema)), schema)
+    return ordered.mapInArrow(_walk_partition(hold, ttl_us, to_arrow_schema(schema), with_slots), schema)
 
 
 def state_after(walked: DataFrame, end_s: int, settings: JoinSettings) -> DataFrame:
@@ -470,26 +472,26 @@ def hold_sweep(keyed: DataFrame, holds: list[int], ttl_seconds: int) -> DataFram
 
     One row per hold: ``hold_s, cores, matched, buffers, avg_delay`` (mean
     seconds from core arrival to release).  Slots are copied once per hold
-    with a generator and each ``(hold, key)`` is walked on its own; delays are
-    summed per slot from exact integer offsets, so no core row is rejoined.
+    with a generator and each ``(hold, key)`` is walked on its own; a buffer's
+    cores share their fate, and it sums their delays from exact integer offsets,
+    so one pass over the buffers gives all columns.
     """
     for h in holds:
         JoinSettings(h, ttl_seconds)
     base = slots(join_messages(keyed))
     copies = base.withColumn("hold", F.explode(F.array(*[F.lit(int(h)).cast("bigint") for h in holds])))
-    walked = walk(copies, JoinSettings(int(min(holds)), ttl_seconds))
-    slot_rows = walked.where(F.col("row_type") == "slot")
-    delay_us = F.col("cores") * (F.col("release_sec") - F.col("sec")) * F.lit(_MICROS) - F.col("core_offset")
-    per_hold = slot_rows.groupBy("hold").agg(
+    walked = walk(copies, JoinSettings(int(min(holds)), ttl_seconds), with_slots=False)
+    delay_us = F.col("cores") * (F.col("release_sec") - F.col("open_sec")) * F.lit(_MICROS) - F.col("core_offset")
+    per_hold = walked.where(F.col("row_type") == "buffer").groupBy("hold").agg(
         F.sum("cores").alias("cores"),
         F.sum(F.when(F.col("best_a").isNotNull(), F.col("cores")).otherwise(0)).alias("matched"),
+        F.count(F.lit(1)).alias("buffers"),
         F.sum(delay_us.cast("decimal(38,0)")).alias("delay_us"),
     )
-    buffer_counts = walked.where(F.col("row_type") == "buffer").groupBy("hold").agg(F.count(F.lit(1)).alias("buffers"))
-    return per_hold.join(buffer_counts, "hold", "left").select(
+    return per_hold.select(
         F.col("hold").cast("int").alias("hold_s"),
-        F.col("cores").cast("bigint").alias("cores"),
-        F.col("matched").cast("bigint").alias("matched"),
-        F.coalesce("buffers", F.lit(0)).cast("bigint").alias("buffers"),
+        "cores",
+        "matched",
+        "buffers",
         (F.col("delay_us").cast("double") / F.col("cores") / F.lit(1e6)).alias("avg_delay"),
     )

@@ -130,6 +130,12 @@ def test_hold_sweep_equals_separate_runs(spark):
         assert s.avg_delay == pytest.approx(stats.d / 1e6, rel=1e-12)
 
 
+def test_hold_sweep_walks_keys_once(spark, capsys):
+    keyed = keyed_rows(spark, random_messages(random.Random(5)))
+    buffered.hold_sweep(keyed, [5, 20], 100).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_hold_buffers_and_moves(spark):
     # E3: the first lookup moves the deadline once; E4: a lookup before the core does not.
     rows = [
