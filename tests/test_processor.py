@@ -49,7 +49,7 @@ class Handle:
     def __init__(self):
         self.counts, self.timers = [0], set()
 
-    def getValueState(self, name, schema):
+    def getValueState(self, name, schema, ttlDurationMs=None):
         return Variable(self.counts)
 
     getListState = getValueState
@@ -60,6 +60,9 @@ class Handle:
     def registerTimer(self, at):
         self.timers.add(at)
 
+    def listTimers(self):
+        return iter(self.timers)
+
     def deleteTimer(self, at):
         self.timers.remove(at)
 
@@ -71,6 +74,8 @@ class Clock:
     def getCurrentWatermarkInMs(self):
         return self.ms
 
+    getCurrentProcessingTimeInMs = getCurrentWatermarkInMs
+
 
 def feed(first: int, seconds: int, per_second: int) -> pd.DataFrame:
     a = [(first + i // per_second) * M for i in range(seconds * per_second)]
@@ -96,3 +101,20 @@ def test_work_of_a_batch_does_not_grow_with_what_the_key_holds():
         out += len(frame)
     assert out == 8000 * per_second
     assert processor.MOST_INLINE < new
+
+
+def test_a_long_backlog_takes_few_parts_of_state():
+    join, handle = EventTimeJoin(30, 30 * 86_400), Handle()
+    join.init(handle)
+    frame = feed(0, 6000, 1)
+    frame["a_us"] *= 60  # one message in a minute, and a later batch between them
+    later = frame.iloc[1000:2000].assign(a_us=lambda f: f["a_us"] + 20 * M, seq=lambda f: f["seq"] + 6000)
+    for rows in (frame.sample(frac=1, random_state=1), later):
+        assert not list(join.handleInputRows((1,), iter([rows]), Clock(-1)))
+    assert len(join.waiting.data) <= 7000 / processor.MOST_INLINE + 2
+    info = type("Info", (), {"getExpiryTimeInMs": lambda self: -1})()
+    out = pd.concat(join.handleExpiredTimer((1,), Clock(10**9), info))
+    assert len(out) == 7000 and not join.waiting.data
+    # Each buffer holds the cores of its 30 seconds, and those only.
+    waited = out["release_ts"] - out["arrival_ts"]
+    assert waited.max() == pd.Timedelta(seconds=30) and waited.min() == pd.Timedelta(seconds=10)
