@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from keystamp.streaming import processor
-from keystamp.streaming.processor import EventTimeJoin
+from keystamp.streaming.processor import EventTimeJoin, WallClockJoin
 
 M = 1_000_000
 
@@ -118,3 +118,15 @@ def test_a_long_backlog_takes_few_parts_of_state():
     # Each buffer holds the cores of its 30 seconds, and those only.
     waited = out["release_ts"] - out["arrival_ts"]
     assert waited.max() == pd.Timedelta(seconds=30) and waited.min() == pd.Timedelta(seconds=10)
+
+
+def test_wall_clock_batches_do_not_read_the_cores_that_a_key_holds():
+    join, handle = WallClockJoin(30, 30 * 86_400), Handle()
+    join.init(handle)
+    for at in range(20):
+        handle.counts.append(0)
+        assert not list(join.handleInputRows((1,), iter([feed(at * 100, 100, 10)]), Clock(1000 + at)))
+    assert max(handle.counts) == 1000  # written once
+    out = pd.concat(join.handleExpiredTimer((1,), Clock(31_000), None))
+    assert sorted(out["seq"]) == list(range(20_000)) and not join.held.data
+    assert set(out["release_ts"]) == {pd.Timestamp(31, unit="s", tz="UTC")}
