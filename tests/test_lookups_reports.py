@@ -106,6 +106,12 @@ def test_global_prior_max_small_blocks(spark):
         top = v if top is None else max(top, v)
 
 
+def test_blocks_do_not_grow_with_the_table(spark):
+    # Sizes for every table beyond a few million rows.
+    for last in (1 << 34, 1 << 40):
+        assert scan.block_size(spark.createDataFrame([(0,), (last,)], "seq bigint"), "seq") == 262_144
+
+
 def test_epochs_and_live_keys(spark):
     day = 86_400
     ttl = 3 * day
