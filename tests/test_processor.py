@@ -120,6 +120,34 @@ def test_a_long_backlog_takes_few_parts_of_state():
     assert waited.max() == pd.Timedelta(seconds=30) and waited.min() == pd.Timedelta(seconds=10)
 
 
+def test_a_busy_key_is_written_to_state_while_its_batch_is_read(monkeypatch):
+    monkeypatch.setattr(processor, "MOST_READ", 1000)
+    join, handle, written = EventTimeJoin(30, 30 * 86_400), Handle(), []
+    join.init(handle)
+    shuffled = feed(0, 5000, 1).sample(frac=1, random_state=1)
+
+    def frames():
+        for at in range(0, 5000, 500):
+            written.append(sum(len(part) for part, in (join.waiting.data or {}).values()))
+            yield shuffled.iloc[at : at + 500]
+
+    assert not list(join.handleInputRows((1,), frames(), Clock(-1)))
+    assert written == [at // 1000 * 1000 for at in range(0, 5000, 500)]
+    info = type("Info", (), {"getExpiryTimeInMs": lambda self: -1})()
+    out = pd.concat(join.handleExpiredTimer((1,), Clock(10**9), info))
+    assert sorted(out["seq"]) == list(range(5000)) and not join.waiting.data
+    assert set(out["release_ts"].astype("datetime64[ns, UTC]").dt.second) == {0, 30}
+
+
+def test_spark_takes_the_columns_of_a_released_frame_as_they_are():
+    core = processor.Message(5 * M, 1, 1, processor.CORE, color="x", ts="x")
+    machine = processor.KeyMachine(30, 86_400 * M, pending=[core])
+    frame = processor.released_frame(1, machine.advance(100 * M))
+    assert all(isinstance(kind, pd.ArrowDtype) for kind in frame.dtypes)
+    assert frame["release_ts"][0] == pd.Timestamp(35, unit="s", tz="UTC")
+    assert frame["can_dance"].isna().all() and not frame["matched"][0]
+
+
 def test_wall_clock_batches_do_not_read_the_cores_that_a_key_holds():
     join, handle = WallClockJoin(30, 30 * 86_400), Handle()
     join.init(handle)
