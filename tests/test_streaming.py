@@ -292,3 +292,18 @@ def test_keys_that_fall_silent_are_noted_once(spark, workdir):
         (2, 1000, 1000, 1100, 0, 1),
     ]
     assert early == 3
+
+
+@pytest.mark.parametrize("own, used", [("128m", 32 << 20), ("1m", 1 << 20)])
+def test_a_live_job_reads_files_in_bounded_splits(spark, workdir, own, used):
+    write_files(spark, f"{workdir}/feed", feed_rows(GOLDEN), per_file=8)
+    key, seen = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    spark.conf.set(key, own)
+    try:
+        writer = stream_feed(spark, f"{workdir}/feed/*").writeStream
+        job = LiveJob(spark, f"{workdir}/job")
+        job._run(writer.foreachBatch(lambda batch, _: seen.append(batch.sparkSession.conf.get(key))), "splits").awaitTermination()
+        assert seen == [str(used)] and spark.conf.get(key) == own
+    finally:
+        spark.conf.set(key, before)
