@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from keystamp.config import JoinSettings
 from keystamp.operators import buffered, records
+from keystamp.operators.scan import block_size
 from keystamp.sources import FEED_SCHEMA, TOPIC_SCHEMA, stream_feed, stream_topic
 from keystamp.streaming import processor
 from keystamp.streaming.archive import TopicArchive, both_topics, read_archive
+from keystamp.streaming.ingest import BLOCK_ROWS, TASK_ROWS
 from keystamp.streaming.jobs import LiveJob
 from keystamp.streaming.state_reader import key_state_snapshot
 from keystamp.streaming.upsert import LookupUpsert, read_snapshot
@@ -307,3 +309,10 @@ def test_a_live_job_reads_files_in_bounded_splits(spark, workdir, own, used):
         assert seen == [str(used)] and spark.conf.get(key) == own
     finally:
         spark.conf.set(key, before)
+
+
+def test_tasks_of_a_large_batch_get_similar_shares(spark):
+    rows = spark.range(16 * TASK_ROWS)
+    block = F.floor(F.col("id") / block_size(rows, "id", largest=BLOCK_ROWS))
+    shares = rows.repartition(16, F.lit(0), block).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in shares) < 2 * TASK_ROWS
