@@ -120,6 +120,18 @@ def test_a_long_backlog_takes_few_parts_of_state():
     assert waited.max() == pd.Timedelta(seconds=30) and waited.min() == pd.Timedelta(seconds=10)
 
 
+def test_a_complete_backlog_leaves_in_its_own_batch():
+    join, handle = EventTimeJoin(30, 86_400), Handle()
+    join.init(handle)
+    backlog = feed(0, 6000, 1).assign(complete_us=5000 * M)
+    out = pd.concat(join.handleInputRows((1,), iter([backlog.iloc[3000:], backlog.iloc[:3000]]), Clock(0)))
+    # What may still get earlier company waits, and the buffer open at that instant.
+    assert sorted(out["seq"]) == list(range(4980))
+    assert sum(len(part) for part, in join.waiting.data.values()) == 1000
+    # The watermark, which trails, changes nothing.
+    assert not list(join.handleInputRows((1,), iter([]), Clock(4_999_000)))
+
+
 def test_a_busy_key_is_written_to_state_while_its_batch_is_read(monkeypatch):
     monkeypatch.setattr(processor, "MOST_READ", 1000)
     join, handle, written = EventTimeJoin(30, 30 * 86_400), Handle(), []

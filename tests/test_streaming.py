@@ -311,6 +311,14 @@ def test_a_live_job_reads_files_in_bounded_splits(spark, workdir, own, used):
         spark.conf.set(key, before)
 
 
+def test_feed_records_say_up_to_when_they_are_complete(spark, workdir):
+    write_files(spark, f"{workdir}/in", feed_rows([(at, GOLDEN[0][1]) for at in (0, 500, 300)]), per_file=3)
+    job = LiveJob(spark, f"{workdir}/job", lateness_seconds=400)
+    job.ingest_feed(stream_feed(spark, f"{workdir}/in/*"))
+    start = int(BASE.timestamp()) * 1_000_000
+    assert {r.complete_us for r in spark.read.parquet(f"{workdir}/job/keyed/*").collect()} == {start + 100_000_000}
+
+
 def test_tasks_of_a_large_batch_get_similar_shares(spark):
     rows = spark.range(16 * TASK_ROWS)
     block = F.floor(F.col("id") / block_size(rows, "id", largest=BLOCK_ROWS))
