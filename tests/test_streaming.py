@@ -319,6 +319,19 @@ def test_feed_records_say_up_to_when_they_are_complete(spark, workdir):
     assert {r.complete_us for r in spark.read.parquet(f"{workdir}/job/keyed/*").collect()} == {start + 100_000_000}
 
 
+def test_topic_records_are_complete_up_to_the_slower_topic(spark, workdir):
+    core = b'{"id":1,"color":"x","can_dance":true,"timestamp":"x"}'
+    lookup = b'{"id":1,"serial_number":5,"timestamp":"2023-05-28T10:19:27Z"}'
+    for name, at, data in (("core", 900, core), ("lookup", 500, lookup)):
+        spark.createDataFrame([(1, BASE + timedelta(seconds=at), "1", data)], TOPIC_SCHEMA).write.parquet(f"{workdir}/{name}")
+    job = LiveJob(spark, f"{workdir}/job", lateness_seconds=400)
+    job.ingest_topics(stream_topic(spark, f"{workdir}/core"), stream_topic(spark, f"{workdir}/lookup"))
+    start = int(BASE.timestamp()) * 1_000_000
+    found = [spark.read.parquet(f"{workdir}/job/{table}/*").first().complete_us for table in ("keyed_core", "keyed_lookup")]
+    # A core may be seen before the lookups of a later batch, never before those of its own.
+    assert found == [start + 100_000_000, None]
+
+
 def test_tasks_of_a_large_batch_get_similar_shares(spark):
     rows = spark.range(16 * TASK_ROWS)
     block = F.floor(F.col("id") / block_size(rows, "id", largest=BLOCK_ROWS))
